@@ -92,3 +92,38 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap: str | int, tieb
     return (labelled.groupBy(*keys, "session_start")
             .agg(F.max(ts).alias("_last"), F.count(F.lit(1)).alias("cnt"))
             .select(*keys, "session_start", plus(F.col("_last"), gap).alias("session_end"), "cnt"))
+
+
+def early_window_counts(df: DataFrame, ts: str, size: str | int, tick: str | int = "1 second") -> DataFrame:
+    """Global tumbling windows that report their running count at every whole tick.
+
+    For a window whose earliest row is at ``f``, ticks are the multiples of
+    ``tick`` strictly after ``f`` and strictly before the window end; each
+    gives ``cnt`` = rows with ``ts <= tick``. A final row at the window end
+    (``is_final``) carries the total. A window holds at most ``size / tick``
+    tick counts, so the per-window arrays stay small.
+    """
+    size_us, tick_us = micros(size), micros(tick)
+    t = ts_micros(F.col(ts))
+    ws = floor_div(t, size_us) * F.lit(size_us)
+    # A row counts from the first tick at or after it.
+    due = -floor_div(-t, tick_us) * F.lit(tick_us)
+    per_tick = df.groupBy(ws.alias("_ws"), due.alias("_due")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min(t).alias("_f"))
+    per_window = per_tick.groupBy("_ws").agg(
+        F.min("_f").alias("_f"), F.sum("_c").alias("_total"),
+        F.collect_list(F.struct("_due", "_c")).alias("_steps"))
+    first_tick = floor_div(F.col("_f"), tick_us) * F.lit(tick_us) + F.lit(tick_us)
+    last_tick = F.col("_ws") + F.lit(size_us - tick_us)
+    ticks = F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick, F.lit(tick_us))) \
+        .otherwise(F.array().cast("array<bigint>"))
+    exploded = per_window.select("_ws", "_total", "_steps", F.explode(ticks).alias("_tick"))
+    cnt = F.aggregate(F.filter("_steps", lambda s: s["_due"] <= F.col("_tick")), F.lit(0).cast("long"),
+                      lambda acc, s: acc + s["_c"])
+    early = exploded.select("_ws", F.col("_tick"), cnt.alias("cnt"), F.lit(False).alias("is_final"))
+    final = per_window.select("_ws", (F.col("_ws") + F.lit(size_us)).alias("_tick"),
+                              F.col("_total").alias("cnt"), F.lit(True).alias("is_final"))
+    return early.unionByName(final).select(
+        F.timestamp_micros("_ws").alias("window_start"),
+        F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"),
+        F.timestamp_micros("_tick").alias("tick"), "cnt", "is_final")
