@@ -6,3 +6,12 @@ and Structured Streaming; jobs in :mod:`tidemark.plans` and
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions and classes that run inside tasks (pandas batch functions, state
+# machines) are shipped with the task by value, so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,18 +12,19 @@ from tidemark.operators import scan
 
 def running_stats(df: DataFrame, keys: Sequence[str], value: str, order: str,
                   stats: Sequence[str] = ("sum", "count", "max", "min"),
-                  rows_per_bucket: int = 1_000_000) -> DataFrame:
+                  rows_per_bucket: int = 1_000_000, order_columns: Sequence[Column] | None = None) -> DataFrame:
     """Running aggregates of ``value`` per key in ``order`` (inclusive of the current row).
 
-    Adds ``running_<stat>`` columns. Sums are 64-bit. Parallel for hot keys
-    (see :mod:`tidemark.operators.scan`).
+    Adds ``running_<stat>`` columns. Sums are 64-bit. ``order_columns``
+    refines the order (its first column must sort like ``order``). Parallel
+    for hot keys (see :mod:`tidemark.operators.scan`).
     """
     bucket = scan.order_buckets(df, order, rows_per_bucket)
     specs = []
     for stat in stats:
         col = F.col(value).cast("long") if stat == "sum" else F.col(value)
         specs.append((f"running_{stat}", stat, col))
-    return scan.running(df, keys, [F.col(order)], specs, bucket)
+    return scan.running(df, keys, list(order_columns or [F.col(order)]), specs, bucket)
 
 
 def truncating_avg(total: Column, count: Column) -> Column:
