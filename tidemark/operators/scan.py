@@ -10,6 +10,10 @@ buckets of its order column and work in two levels:
    earlier (or later) buckets contribute, and an equi-join on (key, bucket)
    brings it back.
 
+A bucket is a range of the order column shared by all keys, so a (key,
+bucket) group never holds more than the bucket's rows, however much of the
+data one key owns.
+
 The only large shuffle is the one on (key, bucket), which is balanced because a
 bucket is a bounded slice of the order column. The per-bucket table is small,
 and adaptive execution broadcasts it when its measured size allows.
@@ -30,6 +34,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 from tidemark.functions.timeexpr import floor_div
 
 BUCKET = "_scan_bucket"
+ROWS_PER_BUCKET_CONF = "tidemark.scan.rowsPerBucket"
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
@@ -47,14 +52,25 @@ def _as_long(df: DataFrame, column: str) -> Column:
 def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = 1_000_000) -> Column:
     """Equal-width buckets over ``column`` sized so an average bucket holds ``rows_per_bucket`` rows.
 
-    Runs one global aggregate (min, max, count) to size the buckets; only that
-    single row reaches the driver.
+    The width comes from the central 99.8% of the values (approximate
+    quantiles and a count, one pass; only three numbers reach the driver),
+    so a few wild values such as timestamps in the wrong unit do not stretch
+    every bucket. Values outside that range simply fall into buckets of
+    their own; bucket ids stay monotone in ``column``. The session setting
+    ``tidemark.scan.rowsPerBucket`` overrides ``rows_per_bucket`` for every
+    scan of the session.
     """
+    configured = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
+    if configured:
+        rows_per_bucket = int(configured)
     value = _as_long(df, column)
-    lo, hi, n = df.agg(F.min(value), F.max(value), F.count(value)).first()
+    probe = df.select(value.alias("_v")).where(F.col("_v").isNotNull())
+    stats = probe.agg(F.percentile_approx("_v", [0.001, 0.999], 1000).alias("q"), F.count("_v").alias("n")).first()
+    n = stats["n"]
     if not n:
         return F.lit(0).cast("long")
-    width = max(1, math.ceil((hi - lo + 1) * rows_per_bucket / n))
+    lo, hi = stats["q"]
+    width = max(1, math.ceil((hi - lo + 1) * rows_per_bucket / (0.998 * n)))
     return floor_div(value - F.lit(lo), width)
 
 

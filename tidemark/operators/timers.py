@@ -45,8 +45,7 @@ def segments(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[Column
     starts = F.col(f"lag1_{ts}").isNull() | F.coalesce(boundary(lambda c: F.col(f"lag1_{c}")), F.lit(False))
     marked = lagged.withColumn("_start", F.when(starts, F.col(label)))
     marked = marked.drop(*[f"lag1_{c}" for c in cols])
-    seg = scan.running(marked, keys, order, [(SEGMENT, "max", F.col("_start"))],
-                       scan.order_buckets(marked, ts, rows_per_bucket))
+    seg = scan.running(marked, keys, order, [(SEGMENT, "max", F.col("_start"))], bucket)
     return seg.drop("_start")
 
 
