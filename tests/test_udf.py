@@ -80,3 +80,22 @@ def test_keyed_process_idle_timer_matches_replay(spark):
             deadline, last, n = t + 10_000_000, c, n + 1
         expected.append((u, deadline, last, n))
     assert_same_rows(got, expected)
+
+
+def test_histogram_json_format(spark):
+    import json
+
+    from tidemark.operators.aggregates import histogram_json, visit_histogram
+
+    # made-up users and urls for the test: quotes, backslashes, control and non-ASCII characters
+    rows = [("a", './q?x="1"'), ("a", "./b\\c"), ("a", "./tab\there"), ("a", "./ünï"), ("a", "./ünï"),
+            ("b", "./z"), ("b", "./A"), ("c", None), (None, "./n")]
+    df = spark.createDataFrame(rows, "username string, url string")
+    got = dict(spark_rows(histogram_json(visit_histogram(df, "username", "url"), "username", "visits", "j")))
+    counts = defaultdict(lambda: defaultdict(int))
+    for u, url in rows:
+        if u is not None and url is not None:
+            counts[u][url] += 1
+    expected = {u: json.dumps(dict(sorted(m.items())), ensure_ascii=False, separators=(",", ":"))
+                for u, m in counts.items()}
+    assert got == expected

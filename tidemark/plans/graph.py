@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources.tables import read_table
 
 
@@ -18,6 +19,7 @@ def leaf_paths(edges: DataFrame, src: str = "src", dst: str = "dst", max_hops: i
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).distinct()
     spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
     nodes = e.select(F.col("a").alias("n")).union(e.select(F.col("b").alias("n"))).distinct()
     roots = nodes.join(e.select(F.col("b").alias("n")), "n", "left_anti")
     leaves = e.select(F.col("b").alias("n")).distinct().join(e.select(F.col("a").alias("n")), "n", "left_anti")

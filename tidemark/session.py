@@ -52,15 +52,24 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
+
+    Without either, results go below the session's warehouse folder, the
+    location a cluster already shares for tables.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "No shared folder: set spark.checkpoint.dir on the session (or pass an explicit output path)")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tidemark-shared"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context has no checkpoint folder yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
 def output_dir(spark: SparkSession, job: str, root: str | None = None) -> str:

@@ -10,14 +10,16 @@ from tidemark.functions.behavior import parse_behavior_line, reject_reason
 LINE_SCHEMA = "value string"
 
 
-def read_lines(spark: SparkSession, path: str, fmt: str = "text", column: str = "value") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, fmt: str = "text", column: str = "value",
+               line_sep: str = "\n") -> DataFrame:
     """One row per line, as a single ``value string`` column.
 
-    ``fmt='text'`` reads text files (the schema is fixed by the text source);
+    ``fmt='text'`` reads text files (the schema is fixed by the text source)
+    split on ``line_sep`` only, so a carriage return stays part of its line;
     any other format reads a table whose ``column`` holds one line per row.
     """
     if fmt == "text":
-        return spark.read.text(path)
+        return spark.read.option("lineSep", line_sep).text(path)
     return spark.read.schema(f"{column} string").format(fmt).load(path).select(F.col(column).alias("value"))
 
 
