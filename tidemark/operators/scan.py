@@ -49,14 +49,16 @@ def _as_long(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("long")
 
 
-def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = 1_000_000) -> Column:
+def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = 1_000_000) -> Column | None:
     """Equal-width buckets over ``column`` sized so an average bucket holds ``rows_per_bucket`` rows.
 
     The width comes from the central 99.8% of the values (approximate
     quantiles and a count, one pass; only three numbers reach the driver),
     so a few wild values such as timestamps in the wrong unit do not stretch
     every bucket. Values outside that range simply fall into buckets of
-    their own; bucket ids stay monotone in ``column``. The session setting
+    their own; bucket ids stay monotone in ``column``. Returns None when the
+    whole input fits in one bucket: the scans then run as one level of
+    window functions per key. The session setting
     ``tidemark.scan.rowsPerBucket`` overrides ``rows_per_bucket`` for every
     scan of the session.
     """
@@ -67,8 +69,8 @@ def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = 1_000_000)
     probe = df.select(value.alias("_v")).where(F.col("_v").isNotNull())
     stats = probe.agg(F.percentile_approx("_v", [0.001, 0.999], 1000).alias("q"), F.count("_v").alias("n")).first()
     n = stats["n"]
-    if not n:
-        return F.lit(0).cast("long")
+    if n <= rows_per_bucket:
+        return None
     lo, hi = stats["q"]
     width = max(1, math.ceil((hi - lo + 1) * rows_per_bucket / (0.998 * n)))
     return floor_div(value - F.lit(lo), width)
@@ -80,7 +82,7 @@ def fixed_buckets(df: DataFrame, column: str, width: int) -> Column:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-            aggs: Sequence[tuple[str, str, Column | str]], bucket: Column,
+            aggs: Sequence[tuple[str, str, Column | str]], bucket: Column | None,
             inclusive: bool = True) -> DataFrame:
     """Add running aggregates per key in ``order``.
 
@@ -89,9 +91,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     current row. ``bucket`` must be non-decreasing in ``order`` within a key.
     """
     keys = list(keys)
+    hi = Window.currentRow if inclusive else -1
+    if bucket is None:
+        w_key = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(*order) \
+            .rowsBetween(Window.unboundedPreceding, hi)
+        return df.select("*", *[_AGG[kind](col).over(w_key).alias(name) for name, kind, col in aggs])
     part = [*keys, BUCKET]
     d = df.withColumn(BUCKET, bucket)
-    hi = Window.currentRow if inclusive else -1
     w_local = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, hi)
     local = d.select("*", *[_AGG[kind](col).over(w_local).alias(f"_loc_{name}") for name, kind, col in aggs])
     totals = d.groupBy(*part).agg(*[_AGG[kind](col).alias(f"_tot_{name}") for name, kind, col in aggs])
@@ -117,7 +123,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 
 def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-              columns: Sequence[str], bucket: Column, lags: int = 0, leads: int = 0,
+              columns: Sequence[str], bucket: Column | None, lags: int = 0, leads: int = 0,
               position: str | None = None) -> DataFrame:
     """Add ``lag{k}_{col}`` (k = 1..lags) and ``lead{k}_{col}`` (k = 1..leads) per key in ``order``.
 
@@ -126,11 +132,18 @@ def neighbors(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     0-based position within its key.
     """
     keys = list(keys)
+    cols = list(columns)
+    if bucket is None:
+        w_key = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(*order)
+        exprs = [F.lag(c, k).over(w_key).alias(f"lag{k}_{c}") for k in range(1, lags + 1) for c in cols]
+        exprs += [F.lead(c, k).over(w_key).alias(f"lead{k}_{c}") for k in range(1, leads + 1) for c in cols]
+        if position is not None:
+            exprs.append((F.row_number().over(w_key) - 1).alias(position))
+        return df.select("*", *exprs)
     part = [*keys, BUCKET]
     d = df.withColumn(BUCKET, bucket)
     w = Window.partitionBy(*part).orderBy(*order)
     w_all = Window.partitionBy(*part)
-    cols = list(columns)
     local_exprs = [F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(w_all).alias("_n")]
     for k in range(1, lags + 1):
         local_exprs += [F.lag(c, k).over(w).alias(f"lag{k}_{c}") for c in cols]

@@ -90,7 +90,7 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: str, value: str,
     """
     keys = list(keys)
     bucket = scan.order_buckets(df, order, rows_per_bucket)
-    d = df.withColumn(scan.BUCKET, bucket)
+    d = df.withColumn(scan.BUCKET, bucket if bucket is not None else F.lit(0).cast("long"))
     part = [*keys, scan.BUCKET]
     inner = d.select(*part, F.col(order).alias("_o"), F.col(value).alias("_v"))
     local_schema = f"{', '.join(f'{k} {d.schema[k].dataType.simpleString()}' for k in part)}, _o " \
