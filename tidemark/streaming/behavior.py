@@ -2,9 +2,10 @@
 
 Messages come from a topic (Kafka, or a folder of files in Kafka's record
 shape, see :mod:`tidemark.sources.topic`). A message is identified by its
-partition and offset; replays of it are dropped with
-``dropDuplicatesWithinWatermark``, whose state only lives as long as a
-replay can arrive. Every query checkpoints below ``checkpoint_dir`` and can be
+partition and offset. Counting jobs drop replays with
+``dropDuplicatesWithinWatermark`` on event time (a replay the watermark has
+passed is late and dropped anyway); landing jobs check each batch against
+the offsets already landed. Every query checkpoints below ``checkpoint_dir`` and can be
 stopped and restarted at any point without losing or repeating output.
 """
 
@@ -29,11 +30,15 @@ def _messages(spark: SparkSession, source: str, servers: str | None, topic_name:
                             max_files_per_trigger=max_files_per_trigger)
 
 
-def _quarantine(parsed: DataFrame, out: str, checkpoint: str, trigger: str, replay_window: str):
-    bad = line_io.rejected_lines(parsed, keep=KEEP).withWatermark("record_ts", replay_window) \
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
-    writer = bad.writeStream.format("parquet").option("path", f"{out}/quarantine") \
-        .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append")
+def _quarantine(parsed: DataFrame, out: str, checkpoint: str, trigger: str):
+    """Land unparsable messages in ``<out>/quarantine``, once per partition and offset."""
+    bad = line_io.rejected_lines(parsed, keep=KEEP)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_new_messages(batch, f"{out}/quarantine", batch_id)
+
+    writer = bad.writeStream.option("checkpointLocation", f"{checkpoint}/quarantine") \
+        .foreachBatch(sinks.foreach_batch(land))
     return sinks.with_trigger(writer, trigger).start()
 
 
@@ -62,8 +67,7 @@ def hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/ranking") \
         .foreachBatch(sinks.foreach_batch(rank))
-    queries = [sinks.with_trigger(writer, trigger).start(),
-               _quarantine(parsed, out, checkpoint, trigger, "2 hours")]
+    queries = [sinks.with_trigger(writer, trigger).start(), _quarantine(parsed, out, checkpoint, trigger)]
     sinks.run(queries, timeout_s)
     return sinks.read_batches(spark, f"{out}/ranking", RANKING_SCHEMA).drop("batch_id")
 
@@ -170,21 +174,25 @@ INGEST_SCHEMA = ("topic_partition int, topic_offset bigint, record_ts timestamp,
 def behavior_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                            servers: str | None = None, topic_name: str | None = None,
                            trigger: str = "available_now", max_files_per_trigger: int | None = 1,
-                           replay_window: str = "2 hours", timeout_s: float | None = None) -> DataFrame:
+                           timeout_s: float | None = None) -> DataFrame:
     """Land topic messages as typed behaviour rows, once per partition and offset; quarantine the rest.
 
-    Replays are recognised by partition and offset for ``replay_window`` of
-    broker time; event times are not watermarked, so late events are kept.
-    The file sink and the checkpoint make each message land exactly once
-    across restarts.
+    Each micro-batch appends only messages whose (partition, offset) has
+    not landed before (:func:`tidemark.streaming.sinks.append_new_messages`),
+    so replays are dropped exactly, in whatever order they come, and no
+    state grows with the topic. Event times are not watermarked: late events
+    are kept. With the checkpoint, a restart resumes without loss or repeats.
     """
     raw = _messages(spark, source, servers, topic_name, max_files_per_trigger)
     parsed = line_io.parse_behavior(raw, keep=KEEP)
-    good = (line_io.behavior_rows(parsed, keep=KEEP).withWatermark("record_ts", replay_window)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID))
-    writer = good.writeStream.format("parquet").option("path", f"{out}/behavior") \
-        .option("checkpointLocation", f"{checkpoint}/behavior").outputMode("append")
-    queries = [sinks.with_trigger(writer, trigger).start(),
-               _quarantine(parsed, out, checkpoint, trigger, replay_window)]
+    good = line_io.behavior_rows(parsed, keep=KEEP)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_new_messages(batch, f"{out}/behavior", batch_id)
+
+    writer = good.writeStream.option("checkpointLocation", f"{checkpoint}/behavior") \
+        .foreachBatch(sinks.foreach_batch(land))
+    queries = [sinks.with_trigger(writer, trigger).start(), _quarantine(parsed, out, checkpoint, trigger)]
     sinks.run(queries, timeout_s)
-    return spark.read.schema(INGEST_SCHEMA).parquet(f"{out}/behavior")
+    landed = sinks.read_batches_layout(spark, f"{out}/behavior", f"{INGEST_SCHEMA}, offset_block bigint, batch_id bigint")
+    return landed.select(*[c.split()[0] for c in INGEST_SCHEMA.split(", ")])

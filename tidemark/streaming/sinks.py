@@ -67,3 +67,39 @@ def foreach_batch(func: Callable[[DataFrame, int], None]) -> Callable[[DataFrame
         if not batch.isEmpty():
             func(batch, batch_id)
     return handle
+
+
+def append_new_messages(batch: DataFrame, root: str, batch_id: int, partition: str = "topic_partition",
+                        offset: str = "topic_offset", block_size: int = 1_000_000) -> None:
+    """Append the batch's messages that ``root`` does not hold yet, each (partition, offset) once.
+
+    ``root`` is laid out as ``batch_id=/<partition>=/offset_block=`` folders.
+    Only the offset blocks the batch touches are read to find messages that
+    landed before (a handful of block ids reach the driver to prune the
+    listing), and earlier attempts of this batch id are ignored, so a
+    replayed batch rewrites its own folder and lands nothing twice. Exact
+    whatever order replays arrive in.
+    """
+    spark = batch.sparkSession
+    keyed = batch.dropDuplicates([partition, offset]).withColumn(
+        "offset_block", F.floor(F.col(offset) / F.lit(block_size)).cast("long"))
+    blocks = [(r[0], r[1]) for r in keyed.select(partition, "offset_block").distinct().collect()]
+    fresh = keyed
+    if blocks:
+        schema = f"{partition} {batch.schema[partition].dataType.simpleString()}, " \
+                 f"{offset} {batch.schema[offset].dataType.simpleString()}, offset_block bigint, batch_id bigint"
+        landed = read_batches_layout(spark, root, schema)
+        touched = F.lit(False)
+        for p, b in blocks:
+            touched = touched | ((F.col(partition) == F.lit(p)) & (F.col("offset_block") == F.lit(b)))
+        before = landed.where(touched & (F.col("batch_id") < batch_id)).select(partition, offset)
+        fresh = keyed.join(before, [partition, offset], "left_anti")
+    fresh.write.mode("overwrite").partitionBy(partition, "offset_block").parquet(batch_path(root, batch_id))
+
+
+def read_batches_layout(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Read a ``batch_id=`` partitioned folder with the given columns (empty when nothing landed yet)."""
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except Exception:
+        return spark.createDataFrame([], schema)
