@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import diff_millis, floor_div, micros, plus, ts_micros
@@ -90,9 +90,9 @@ def allowed_lateness(df: DataFrame, keys: Sequence[str], ts: str, order: str, si
     # over the slot table (one row per non-empty slot; every window's slot is
     # in it because the window holds rows).
     first_in_slot = df.groupBy(floor_div(ts_micros(F.col(ts)), size_us).alias("_slot")) \
-        .agg(F.min(order).alias("_first"))
-    later = Window.orderBy(F.col("_slot").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    closing = first_in_slot.select("_slot", F.min("_first").over(later).alias("_close"))
+        .agg(F.min(order).alias("_first")).withColumn("_desc", -F.col("_slot"))
+    closing = scan.running(first_in_slot, [], [F.col("_desc")], [("_close", "min", F.col("_first"))],
+                           scan.order_buckets(first_in_slot, "_desc"), inclusive=False).select("_slot", "_close")
     if counted is not None:
         tagged = tagged.where(counted)
     diverted_flag = F.coalesce((F.col("_slot") + 1) * F.lit(size_us) + F.lit(late_us)

@@ -53,7 +53,7 @@ def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = 1_000_000)
     """Equal-width buckets over ``column`` sized so an average bucket holds ``rows_per_bucket`` rows.
 
     The width comes from the central 99.8% of the values (approximate
-    quantiles and a count, one pass; only three numbers reach the driver),
+    quantiles and a count, one pass; only three numbers reach the Spark driver),
     so a few wild values such as timestamps in the wrong unit do not stretch
     every bucket. Values outside that range simply fall into buckets of
     their own; bucket ids stay monotone in ``column``. Returns None when the

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.timeexpr import floor_div
 from tidemark.plans.behavior import PAGE_VIEW
 from tidemark.sources import lines as line_io
 from tidemark.sources import topic
@@ -21,6 +22,7 @@ from tidemark.sources.tables import stream_table
 from tidemark.streaming import sinks
 
 MESSAGE_ID = ["topic_partition", "topic_offset"]
+DAY_US = 86_400_000_000
 KEEP = ("topic_partition", "topic_offset", "record_ts")
 
 
@@ -94,12 +96,16 @@ def live_hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint:
     counts_schema = "window_start timestamp, item_id string, cnt bigint"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(F.col("w.start").alias("window_start"), "item_id", "cnt")
-        sinks.write_batch(changed, f"{out}/counts", batch_id)
-        touched = changed.select("window_start").distinct()
-        history = sinks.read_batches(spark, f"{out}/counts", counts_schema).where(F.col("batch_id") <= batch_id)
-        current = sinks.latest_per_key(history.join(touched, "window_start", "left_semi"),
-                                       ["window_start", "item_id"])
+        changed = batch.select(F.col("w.start").alias("window_start"), "item_id", "cnt") \
+            .withColumn("window_day", floor_div(F.unix_micros("window_start"), DAY_US))
+        # Counts are stored by window day, so re-ranking lists only the days this batch touched
+        # (a few day numbers reach the Spark driver) and reads only the windows it touched.
+        changed.write.mode("overwrite").partitionBy("window_day").parquet(sinks.batch_path(f"{out}/counts", batch_id))
+        days = [r[0] for r in changed.select("window_day").distinct().collect()]
+        history = sinks.read_batches(spark, f"{out}/counts", f"{counts_schema}, window_day bigint") \
+            .where(F.col("window_day").isin(days) & (F.col("batch_id") <= batch_id)) \
+            .join(changed.select("window_start").distinct(), "window_start", "left_semi").drop("window_day")
+        current = sinks.latest_per_key(history, ["window_start", "item_id"])
         full = current.groupBy("window_start").count().where(F.col("count") >= n).select("window_start")
         w = Window.partitionBy("window_start").orderBy(F.col("cnt").desc(), F.col("item_id").asc())
         ranked = (current.join(full, "window_start", "left_semi")

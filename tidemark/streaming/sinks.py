@@ -75,7 +75,7 @@ def append_new_messages(batch: DataFrame, root: str, batch_id: int, partition: s
 
     ``root`` is laid out as ``batch_id=/<partition>=/offset_block=`` folders.
     Only the offset blocks the batch touches are read to find messages that
-    landed before (a handful of block ids reach the driver to prune the
+    landed before (a handful of block ids reach the Spark driver to prune the
     listing), and earlier attempts of this batch id are ignored, so a
     replayed batch rewrites its own folder and lands nothing twice. Exact
     whatever order replays arrive in.
