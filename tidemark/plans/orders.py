@@ -35,20 +35,25 @@ def order_pay_within(spark: SparkSession, base_dir: str, within: str = "5 second
     ``<out>/timeout``; returns both.
     """
     out = out_dir or output_dir(spark, "order_pay_within")
-    nxt = _with_next(_orders(spark, base_dir))
+    pay_within(_orders(spark, base_dir), within).write.partitionBy("outcome").parquet(f"{out}/outcomes")
+    return spark.read.parquet(f"{out}/outcomes").select(
+        "order_id", "create_id", F.col("outcome").cast("string"), "create_ts", "pay_id", "pay_ts")
+
+
+def pay_within(events: DataFrame, within: str | int = "5 seconds") -> DataFrame:
+    """Outcome of every create: 'paid' when the order's next event is a pay before the deadline,
+    'timeout' when no event comes before it, nothing when another event comes first."""
+    nxt = _with_next(events)
     deadline = ts_micros(F.col("ts")) + F.lit(micros(within))
     in_time = F.col("lead1_ts").isNotNull() & (ts_micros(F.col("lead1_ts")) < deadline)
     creates = nxt.where(F.col("event_type") == "create")
     outcome = (F.when(in_time & (F.col("lead1_event_type") == "pay"), "paid")
                .when(~in_time, "timeout"))
-    decided = creates.select("order_id", F.col("event_id").alias("create_id"), outcome.alias("outcome"),
-                             F.col("ts").alias("create_ts"),
-                             F.when(outcome == "paid", F.col("lead1_event_id")).alias("pay_id"),
-                             F.when(outcome == "paid", F.col("lead1_ts")).alias("pay_ts")) \
+    return creates.select("order_id", F.col("event_id").alias("create_id"), outcome.alias("outcome"),
+                          F.col("ts").alias("create_ts"),
+                          F.when(outcome == "paid", F.col("lead1_event_id")).alias("pay_id"),
+                          F.when(outcome == "paid", F.col("lead1_ts")).alias("pay_ts")) \
         .where(F.col("outcome").isNotNull())
-    decided.write.partitionBy("outcome").parquet(f"{out}/outcomes")
-    return spark.read.parquet(f"{out}/outcomes").select(
-        "order_id", "create_id", F.col("outcome").cast("string"), "create_ts", "pay_id", "pay_ts")
 
 
 ORDER_PAY_WITHIN_SQL = """
@@ -67,7 +72,12 @@ SELECT order_id, event_id, 'timeout', ts, CAST(NULL AS BIGINT), CAST(NULL AS TIM
 
 def order_timeout(spark: SparkSession, base_dir: str, within: str = "5 seconds") -> DataFrame:
     """Order timer: each create opens (or restarts) a deadline; the next event closes it as paid."""
-    nxt = _with_next(_orders(spark, base_dir))
+    return order_timer(_orders(spark, base_dir), within)
+
+
+def order_timer(events: DataFrame, within: str | int = "5 seconds") -> DataFrame:
+    """Closes of the order timer: open_id, 'paid' or 'timeout', and the closing time."""
+    nxt = _with_next(events)
     deadline_us = ts_micros(F.col("ts")) + F.lit(micros(within))
     in_time = F.col("lead1_ts").isNotNull() & (ts_micros(F.col("lead1_ts")) <= deadline_us)
     restarted = in_time & F.coalesce(F.col("lead1_event_type") == "create", F.lit(False))
