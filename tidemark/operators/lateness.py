@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import diff_millis, floor_div, micros, plus, ts_micros
+from tidemark.functions.timeexpr import diff_millis, floor_div, micros, ts_micros
 from tidemark.operators import scan
 
 

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import floor_div, micros, plus, ts_micros
+from tidemark.functions.timeexpr import plus, ts_micros
 from tidemark.operators import aggregates, joins, windows
 from tidemark.operators.transforms import rebalance
 from tidemark.session import output_dir

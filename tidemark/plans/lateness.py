@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import diff_millis, floor_to, micros, ts_micros
+from tidemark.functions.timeexpr import diff_millis, floor_to
 from tidemark.operators import lateness
 from tidemark.session import output_dir
 from tidemark.sources.tables import read_table
