@@ -58,10 +58,14 @@ def gap_segments(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[Co
 
 
 class Machine:
-    """A per-segment state machine: ``step`` takes one row (a tuple), ``finish`` ends the input.
+    """A per-key state machine: ``step`` takes one row (a tuple), ``finish`` ends the input.
 
     Both return the output rows produced (tuples in the output schema).
-    ``key`` is the segment's key values followed by its segment label.
+    ``key`` starts with the key's values. The same machine runs on tables
+    (:func:`run_machines`, where the end of input fires what is pending) and
+    on streams (:mod:`tidemark.streaming.stateful`, where ``deadline`` is
+    the next event-time timer and ``on_timer`` fires it once the watermark
+    passes).
     """
 
     def __init__(self, key: tuple):
@@ -73,6 +77,14 @@ class Machine:
     def finish(self) -> list[tuple]:
         return []
 
+    def deadline(self) -> int | None:
+        """The pending timer in epoch microseconds, or None."""
+        return None
+
+    def on_timer(self, now_us: int) -> list[tuple]:
+        """Fire the pending timer; by default what the end of input would fire."""
+        return self.finish()
+
 
 def run_machines(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
                  machine: Callable[[tuple], Machine], schema: str, batch_rows: int = 10_000) -> DataFrame:

@@ -70,8 +70,11 @@ RECONCILE_SCHEMA = ("order_id string, outcome string, first_side string, payment
                     "app_ts long, wallet_ts long")
 
 
-class _ReconcileMachine(timers.Machine):
-    """The reconciliation machine over one order segment's rows (time order, app first, then id)."""
+class ReconcileMachine(timers.Machine):
+    """Payment matching for one order (rows in time order, app first, then id; times in microseconds).
+
+    Shared by the batch job and the streaming job.
+    """
 
     def __init__(self, key: tuple, window_us: int):
         super().__init__(key)
@@ -101,7 +104,12 @@ class _ReconcileMachine(timers.Machine):
         return out
 
     def finish(self) -> list[tuple]:
-        return [self._expire(self.pending)] if self.pending is not None else []
+        out = [self._expire(self.pending)] if self.pending is not None else []
+        self.pending = None
+        return out
+
+    def deadline(self) -> int | None:
+        return None if self.pending is None else self.pending[0] + self.window_us
 
 
 def reconcile(app: DataFrame, wallet: DataFrame, within: str | int = "5 seconds") -> DataFrame:
@@ -123,7 +131,7 @@ def reconcile(app: DataFrame, wallet: DataFrame, within: str | int = "5 seconds"
                               within)
     compact = seg.select("order_id", timers.SEGMENT, ts_micros(F.col("ts")).alias("_t"), "_side", "_id")
     out = timers.run_machines(compact, ["order_id"], ["_t", "_side", "_id"], ["_t", "_side", "_id"],
-                              lambda key: _ReconcileMachine(key, window_us), RECONCILE_SCHEMA)
+                              lambda key: ReconcileMachine(key, window_us), RECONCILE_SCHEMA)
     return out.select("order_id", "outcome", "first_side", "payment_id", "receipt_id",
                       F.timestamp_micros("app_ts").alias("app_ts"), F.timestamp_micros("wallet_ts").alias("wallet_ts"))
 

@@ -8,48 +8,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeexpr import micros
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import sinks
-from tidemark.streaming.stateful import StreamMachine, run_keyed
+from tidemark.operators.timers import Machine
+from tidemark.plans.payments import ReconcileMachine
+from tidemark.streaming.stateful import run_keyed
 
 OUTCOME_SCHEMA = ("order_id string, outcome string, first_side string, payment_id long, receipt_id long, "
                   "app_us long, wallet_us long")
 
 
-class ReconcileStream(StreamMachine):
-    """One pending payment per order; the other side within the window matches it, else it expires."""
-
-    def __init__(self, key: tuple, window_us: int):
-        super().__init__(key)
-        self.window_us = window_us
-        self.pending = None
-
-    def _expire(self) -> tuple:
-        t, rid, side = self.pending
-        self.pending = None
-        if side == 0:
-            return (self.key[0], "app_only", "app", rid, None, t, None)
-        return (self.key[0], "wallet_only", "wallet", None, rid, None, t)
-
-    def step(self, row: tuple) -> list[tuple]:
-        t, side, rid = row
-        out = []
-        if self.pending is not None and t > self.pending[0] + self.window_us:
-            out.append(self._expire())
-        p = self.pending
-        if p is None or p[2] == side:
-            self.pending = (t, rid, side)
-            return out
-        app, wallet = (p, (t, rid, side)) if p[2] == 0 else ((t, rid, side), p)
-        out.append((self.key[0], "matched", "app" if p[2] == 0 else "wallet", app[1], wallet[1], app[0], wallet[0]))
-        self.pending = None
-        return out
-
-    def deadline(self) -> int | None:
-        return None if self.pending is None else self.pending[0] + self.window_us
-
-    def on_timer(self, now_us: int) -> list[tuple]:
-        return [self._expire()] if self.pending is not None else []
-
-
 def _payments(spark: SparkSession, app_source: str, wallet_source: str, max_files: int | None,
               delay: str) -> DataFrame:
     app = stream_table(spark, app_source, "app_payments", max_files).select(
@@ -71,7 +37,7 @@ def payment_reconcile_stream(spark: SparkSession, app_source: str, wallet_source
     window_us = micros(within)
     rows = _payments(spark, app_source, wallet_source, max_files_per_trigger, delay)
     outcomes = run_keyed(rows, ["order_id"], ["t", "side", "rid"], ["t", "side", "rid"],
-                         lambda key: ReconcileStream(key, window_us), OUTCOME_SCHEMA)
+                         lambda key: ReconcileMachine(key, window_us), OUTCOME_SCHEMA)
     result = outcomes.select("order_id", "outcome", "first_side", "payment_id", "receipt_id",
                              F.timestamp_micros("app_us").alias("app_ts"),
                              F.timestamp_micros("wallet_us").alias("wallet_ts"))
@@ -82,7 +48,7 @@ def payment_reconcile_stream(spark: SparkSession, app_source: str, wallet_source
                              "receipt_id bigint, app_ts timestamp, wallet_ts timestamp").parquet(f"{out}/outcomes")
 
 
-class PayWithinStream(StreamMachine):
+class PayWithinStream(Machine):
     """A create waits for the order's next event: a pay before the deadline is 'paid', none is 'timeout'."""
 
     def __init__(self, key: tuple, within_us: int):

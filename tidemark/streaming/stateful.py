@@ -1,41 +1,30 @@
 """Keyed state machines on streams with event-time timers (``applyInPandasWithState``).
 
-A machine object per key lives in the group state between micro-batches,
-serialised as bytes. Each batch hands the key's new rows to the machine in
-time order; afterwards the machine names its next deadline, which becomes
-the group's event-time timeout, and when the watermark passes it the
-machine's timer fires.
+A machine per key lives in the group state between micro-batches: only its
+attributes (plain values) are stored, and the machine is rebuilt around
+them, so state stays as small as the machine's own data. Each batch hands
+the key's new rows to the machine in time order; afterwards the machine
+names its next deadline, which becomes the group's event-time timeout, and
+when the watermark passes it the machine's timer fires.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-
-class StreamMachine:
-    """Per-key machine: ``step`` handles a row, ``on_timer`` a passed deadline (epoch microseconds)."""
-
-    def __init__(self, key: tuple):
-        self.key = key
-
-    def step(self, row: tuple) -> list[tuple]:
-        raise NotImplementedError
-
-    def deadline(self) -> int | None:
-        return None
-
-    def on_timer(self, now_us: int) -> list[tuple]:
-        return []
+from tidemark.operators.timers import Machine
 
 
 def run_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
-              machine: Callable[[tuple], StreamMachine], schema: str) -> DataFrame:
-    """Run ``machine`` per key over a watermarked stream; rows reach it sorted by ``order``.
+              machine: Callable[[tuple], Machine], schema: str) -> DataFrame:
+    """Run a :class:`~tidemark.operators.timers.Machine` per key over a watermarked stream.
+
+    Each micro-batch's rows of a key reach it sorted by ``order``.
 
     ``columns`` are the fields handed to ``step`` (times in epoch
     microseconds). Output rows follow ``schema``; append mode.
@@ -43,7 +32,9 @@ def run_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     names = [f.strip().split()[0] for f in schema.split(",")]
 
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        m = cloudpickle.loads(state.get[0]) if state.exists else machine(key)
+        m = machine(key)
+        if state.exists:
+            m.__dict__.update(pickle.loads(state.get[0]))
         out: list[tuple] = []
         if state.hasTimedOut:
             out.extend(m.on_timer(state.getCurrentWatermarkMs() * 1000))
@@ -62,7 +53,7 @@ def run_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
         if due is None:
             state.remove()
         else:
-            state.update((cloudpickle.dumps(m),))
+            state.update((pickle.dumps(m.__dict__),))
             state.setTimeoutTimestamp(due // 1000)
         yield pd.DataFrame(out, columns=names)
 
