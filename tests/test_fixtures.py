@@ -225,3 +225,19 @@ def test_upsert_twice(spark):
 def test_parallel_range(spark):
     assert rows.parallel_range(spark, 10, 3).count() == 10
     assert rows.parallel_range(spark, 4, 3, replicate=True).count() == 12
+
+
+def test_rise_alert_keeps_value_when_asked(spark):
+    readings = [(1, 1.0, 0), (2, 2.0, 300), (3, 2.0, 2000), (4, 3.0, 2100)]
+    df = spark.createDataFrame(readings, "reading_id long, temperature double, t long").select(
+        "reading_id", F.lit("s").alias("sensor_id"), "temperature", F.timestamp_millis("t").alias("ts"))
+    forgetting = sorted(r.alert_ts for r in sensors.rise_alerts(df).collect())
+    keeping = sorted(r.alert_ts for r in sensors.rise_alerts(df, forget_after_alert=False).collect())
+    assert forgetting == [ms(1300), ms(3100)]
+    assert keeping == [ms(1300), ms(3100)]
+    readings = [(1, 1.0, 0), (2, 2.0, 300), (3, 3.0, 2000)]
+    df = spark.createDataFrame(readings, "reading_id long, temperature double, t long").select(
+        "reading_id", F.lit("s").alias("sensor_id"), "temperature", F.timestamp_millis("t").alias("ts"))
+    assert [r.alert_ts for r in sensors.rise_alerts(df).collect()] == [ms(1300)]
+    assert sorted(r.alert_ts for r in sensors.rise_alerts(df, forget_after_alert=False).collect()) == [
+        ms(1300), ms(3000)]

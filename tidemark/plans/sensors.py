@@ -18,9 +18,10 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
 class _RiseMachine(timers.Machine):
     """The rise-alert machine over one segment of a sensor's readings."""
 
-    def __init__(self, key: tuple, hold_us: int):
+    def __init__(self, key: tuple, hold_us: int, forget: bool = True):
         super().__init__(key)
         self.hold_us = hold_us
+        self.forget = forget
         self.prev = None
         self.pending = None
 
@@ -29,7 +30,9 @@ class _RiseMachine(timers.Machine):
         out = []
         if self.pending is not None and self.pending[0] < t:
             out.append((self.key[0], *self.pending))
-            self.pending, self.prev = None, None
+            self.pending = None
+            if self.forget:
+                self.prev = None
         if self.prev is not None:
             if v > self.prev and self.pending is None:
                 self.pending = (t + self.hold_us, rid)
@@ -42,15 +45,16 @@ class _RiseMachine(timers.Machine):
         return [(self.key[0], *self.pending)] if self.pending is not None else []
 
 
-def rise_alerts(readings: DataFrame, hold: str | int = "1 second") -> DataFrame:
+def rise_alerts(readings: DataFrame, hold: str | int = "1 second", forget_after_alert: bool = True) -> DataFrame:
     """Alert when a sensor's temperature rises and does not fall within ``hold``.
 
     A strict rise over the previous reading arms a timer unless one is
     pending; a strict fall cancels it; when it fires the previous value is
-    forgotten. A reading more than ``hold`` after the previous one that does
-    not rise over it leaves the machine in the same state whatever happened
-    before (no timer pending, its own value remembered), so sensors are cut
-    into independent segments there.
+    forgotten (with ``forget_after_alert=False`` it is kept). A reading more
+    than ``hold`` after the previous one that does not rise over it leaves
+    the machine in the same state whatever happened before (no timer
+    pending, its own value remembered), so sensors are cut into independent
+    segments there.
     """
     hold_us = micros(hold)
     kept = readings.where(F.col("temperature").isNotNull() & ~F.isnan("temperature")) \
@@ -62,7 +66,8 @@ def rise_alerts(readings: DataFrame, hold: str | int = "1 second") -> DataFrame:
     compact = seg.select("sensor_id", timers.SEGMENT, ts_micros(F.col("ts")).alias("_t"),
                          F.col("reading_id").alias("_id"), F.col("temperature").alias("_v"))
     out = timers.run_machines(compact, ["sensor_id"], ["_t", "_id"], ["_t", "_id", "_v"],
-                              lambda key: _RiseMachine(key, hold_us), "sensor_id string, alert_ts long, armed_id long")
+                              lambda key: _RiseMachine(key, hold_us, forget_after_alert),
+                              "sensor_id string, alert_ts long, armed_id long")
     return out.select("sensor_id", F.timestamp_micros("alert_ts").alias("alert_ts"), "armed_id")
 
 
