@@ -241,3 +241,16 @@ def test_rise_alert_keeps_value_when_asked(spark):
     assert [r.alert_ts for r in sensors.rise_alerts(df).collect()] == [ms(1300)]
     assert sorted(r.alert_ts for r in sensors.rise_alerts(df, forget_after_alert=False).collect()) == [
         ms(1300), ms(3000)]
+
+
+def test_control_filter_both_paths_agree(spark):
+    from tidemark.sources.tables import read_table
+    from compare import data_dir
+
+    base = data_dir("odd")
+    clicks = read_table(spark, base, "click_events")
+    control = read_table(spark, base, "user_filters")
+    small = joins.control_filter(clicks, control, "username", "ts", "filter_id")
+    large = joins.control_filter(clicks, control, "username", "ts", "filter_id", broadcast_rows=0)
+    assert sorted(spark_rows(small)) == sorted(spark_rows(large))
+    assert small.count() > 0
