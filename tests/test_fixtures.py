@@ -254,3 +254,17 @@ def test_control_filter_both_paths_agree(spark):
     large = joins.control_filter(clicks, control, "username", "ts", "filter_id", broadcast_rows=0)
     assert sorted(spark_rows(small)) == sorted(spark_rows(large))
     assert small.count() > 0
+
+
+def test_key_time_lines_and_event_view(spark):
+    from tidemark.operators.transforms import event_view
+    from tidemark.sources.lines import ingest_key_time
+
+    # made-up "key seconds" lines for the test, one of them malformed
+    lines = spark.createDataFrame([("a 1",), ("b 2",), ("c x",)], "value string")
+    got = sorted((r.key, r.ts) for r in ingest_key_time(lines).collect() if r.ts is not None)
+    assert got == [("a", ms(1000)), ("b", ms(2000))]
+    clicks = spark.createDataFrame([("Mary", "./home", 1000)], "user string, url string, t long")
+    event_view(clicks, "click_view", {"username": "user", "url": "url", "row_time": F.timestamp_millis("t")},
+               "row_time")
+    assert spark.sql("SELECT username, row_time FROM click_view").collect()[0].row_time == ms(1000)

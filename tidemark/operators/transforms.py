@@ -48,3 +48,23 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for other in dfs[1:]:
         out = out.unionByName(other)
     return out
+
+
+def event_view(df: DataFrame, name: str, columns: dict[str, Column | str], ts: str,
+               delay: str | None = None) -> DataFrame:
+    """Select and rename ``columns`` (new name → column), mark ``ts`` as the row time, register ``name``.
+
+    The row-time column becomes a UTC ``timestamp``; on a stream, ``delay``
+    sets its watermark. Returns the registered frame.
+    """
+    view = df.select(*[(F.col(c) if isinstance(c, str) else c).alias(n) for n, c in columns.items()])
+    view = view.withColumn(ts, F.col(ts).cast("timestamp"))
+    if delay is not None and view.isStreaming:
+        view = view.withWatermark(ts, delay)
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def with_event_time(df: DataFrame, ts: str, delay: str = "0 seconds") -> DataFrame:
+    """Declare ``ts`` as the event time of a stream with ``delay`` of allowed out-of-orderness."""
+    return df.withColumn(ts, F.col(ts).cast("timestamp")).withWatermark(ts, delay)
