@@ -37,7 +37,8 @@ def sliding_count(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
 
     Counts first per (key, slide slice) with map-side partial aggregation, then
     spreads each slice count to the ``size / slide`` windows that contain it.
-    Raw rows are never copied per window.
+    Raw rows are never copied per window, and only the slice counts (not the
+    spread) cross the network a second time.
     """
     size_us, slide_us = micros(size), micros(slide)
     if size_us % slide_us:
@@ -45,6 +46,10 @@ def sliding_count(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
     per = size_us // slide_us
     slices = (df.groupBy(*keys, floor_div(ts_micros(F.col(ts)), slide_us).alias("_slice"))
               .agg(F.count(F.lit(1)).alias("_c")))
+    if keys:
+        # Slice counts are few per key (one per non-empty slice), so placing them by key alone is
+        # safe even for a hot key, and lets the spread and the window sums run without a shuffle.
+        slices = slices.repartition(*keys)
     spread = slices.select(*keys, "_c", F.explode(F.sequence(F.col("_slice") - F.lit(per - 1), F.col("_slice")))
                            .alias("_w"))
     return (spread.groupBy(*keys, "_w").agg(F.sum("_c").alias(name))
