@@ -50,8 +50,10 @@ def hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint: str,
                     n: int = 3, timeout_s: float | None = None) -> DataFrame:
     """Append the top ``n`` viewed items of each sliding window once the watermark closes it.
 
-    Event time is the line's ts with no out-of-orderness allowance. Each
-    closed window's counts arrive whole in one micro-batch (append mode),
+    Event time is the line's ts with no out-of-orderness allowance. Views
+    are counted per slide-long slice first and the closed slices summed into
+    the sliding windows. Each closed window's counts arrive whole in one
+    micro-batch (append mode),
     where they are ranked and written to ``<out>/ranking``; unparsable
     messages go to ``<out>/quarantine``. Returns the ranking written so far.
     """
@@ -59,7 +61,11 @@ def hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint: str,
     parsed = line_io.parse_behavior(raw, keep=KEEP)
     views = (line_io.behavior_rows(parsed, keep=KEEP).where(F.col("behavior") == PAGE_VIEW)
              .withWatermark("ts", "0 seconds").dropDuplicatesWithinWatermark(MESSAGE_ID))
-    counts = views.groupBy(F.window("ts", size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("cnt"))
+    # Two chained window aggregations: views per (slide-long slice, item), then slice counts summed
+    # into the sliding windows, so each view is counted once and only slice counts fan out.
+    slices = views.groupBy(F.window("ts", slide).alias("s"), "item_id").agg(F.count(F.lit(1)).alias("c"))
+    counts = slices.groupBy(F.window(F.window_time("s"), size, slide).alias("w"), "item_id") \
+        .agg(F.sum("c").alias("cnt"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         w = Window.partitionBy("w").orderBy(F.col("cnt").desc(), F.col("item_id").asc())
