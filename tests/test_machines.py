@@ -194,3 +194,19 @@ def test_allowed_lateness_example(spark):
     got = sorted((r.window_start.timestamp(), r.revision, r.cnt) for r in firings.collect())
     assert got == [(0.0, 0, 1), (0.0, 1, 2), (5.0, 0, 1), (10.0, 0, 1)]
     assert [r.click_id for r in diverted.collect()] == [5]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_sensor_alert_daily_in_any_session_zone(spark, zone):
+    from datetime import date, timedelta
+
+    base = data_dir("sf0.001")
+    days = defaultdict(int)
+    for sensor, alert_us, _ in rise_replay(base):
+        days[(sensor, date(1970, 1, 1) + timedelta(days=alert_us // (86_400 * S)))] += 1
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [(r.sensor_id, r.day, r.alerts) for r in sensors.sensor_alert_daily(spark, base).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(got) == sorted((s, d, n) for (s, d), n in days.items())

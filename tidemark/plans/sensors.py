@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import micros, ts_micros
+from tidemark.functions.timeexpr import floor_div, micros, ts_micros
 from tidemark.operators import timers
 from tidemark.sources.tables import read_table
 
@@ -79,7 +79,9 @@ def temperature_rise_alert(spark: SparkSession, base_dir: str, hold: str = "1 se
 def sensor_alert_daily(spark: SparkSession, base_dir: str, hold: str = "1 second") -> DataFrame:
     """Temperature-rise alerts per sensor and UTC day."""
     alerts = rise_alerts(_readings(spark, base_dir), hold)
-    return alerts.groupBy("sensor_id", F.to_date("alert_ts").alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
+    # The UTC calendar day, from the instant itself rather than the session time zone.
+    day = F.date_from_unix_date(floor_div(ts_micros(F.col("alert_ts")), 86_400_000_000).cast("int"))
+    return alerts.groupBy("sensor_id", day.alias("day")).agg(F.count(F.lit(1)).alias("alerts"))
 
 
 def throttled_latest(spark: SparkSession, base_dir: str, period: str = "3 seconds") -> DataFrame:
