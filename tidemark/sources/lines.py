@@ -59,3 +59,34 @@ def ingest_key_time(lines: DataFrame, column: str = "value") -> DataFrame:
     parts = F.split(F.col(column), " ", -1)
     return lines.select(F.get(parts, 0).alias("key"),
                         F.timestamp_seconds(F.get(parts, 1).try_cast("long")).alias("ts"))
+
+
+TYPED_BEHAVIOR_SCHEMA = ("user_id string, item_id string, category_id string, behavior string, ts timestamp, "
+                         "line string, reason string, status string")
+
+
+def land_behavior(lines: DataFrame, path: str, column: str = "value") -> tuple[str, str]:
+    """Parse lines once and write typed rows and rejected lines in one pass.
+
+    The output is partitioned by ``status``: ``<path>/status=ok`` holds the
+    typed behaviour rows, ``<path>/status=rejected`` the quarantined lines
+    with their text and reason. Returns the two folders. Later steps read
+    the typed columns they need instead of parsing the raw text again.
+    """
+    parsed = parse_behavior(lines, column)
+    ok = F.col("r.valid")
+    staged = parsed.select(
+        *[F.col(f"r.{c}").alias(c) for c in ("user_id", "item_id", "category_id", "behavior", "ts")],
+        F.when(~ok, F.col("line")).alias("line"), F.when(~ok, reject_reason(F.col("line"))).alias("reason"),
+        F.when(ok, "ok").otherwise("rejected").alias("status"))
+    staged.write.partitionBy("status").parquet(path)
+    return f"{path}/status=ok", f"{path}/status=rejected"
+
+
+def read_landed(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
+    """Read one status folder written by :func:`land_behavior` (empty when it has no rows)."""
+    schema = ", ".join(f for f in TYPED_BEHAVIOR_SCHEMA.split(", ") if f.split()[0] != "status")
+    try:
+        return spark.read.schema(schema).parquet(folder).select(*columns)
+    except Exception:
+        return spark.createDataFrame([], schema).select(*columns)
