@@ -93,37 +93,36 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: str, value: str,
     d = df.withColumn(scan.BUCKET, bucket if bucket is not None else F.lit(0).cast("long"))
     part = [*keys, scan.BUCKET]
     inner = d.select(*part, F.col(order).alias("_o"), F.col(value).alias("_v"))
-    local_schema = f"{', '.join(f'{k} {d.schema[k].dataType.simpleString()}' for k in part)}, _o " \
-                   f"{d.schema[order].dataType.simpleString()}, _loc {return_type}"
+    types = {c: d.schema[c].dataType.simpleString() for c in [*part, order]}
+    part_schema = ", ".join(f"{k} {types[k]}" for k in part)
 
-    def fold_local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_o", kind="stable")
-        acc, out = None, []
-        for v in pdf["_v"].tolist():
-            if not _missing(v):
-                acc = v if acc is None else func(acc, v)
-            out.append(acc)
-        res = pdf[part + ["_o"]].copy()
-        res["_loc"] = pd.Series(out, index=res.index, dtype="object")
-        return res
+    class Fold(timers.Machine):
+        """Folds rows in order and emits, per row, the fold up to it (``exclusive``: before it)."""
 
-    local = inner.groupBy(*part).applyInPandas(fold_local, schema=local_schema)
-    totals = local.groupBy(*part).agg(F.max_by("_loc", "_o").alias("_tot"))
-    offset_schema = f"{', '.join(f'{k} {d.schema[k].dataType.simpleString()}' for k in part)}, _off {return_type}"
+        def __init__(self, key: tuple, exclusive: bool):
+            super().__init__(key)
+            self.exclusive = exclusive
+            self.acc = None
 
-    def fold_offsets(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(scan.BUCKET, kind="stable")
-        acc, out = None, []
-        for v in pdf["_tot"].tolist():
-            out.append(acc)
+        def step(self, row: tuple) -> list[tuple]:
+            tag, v = row
+            before = self.acc
             if not _missing(v):
-                acc = v if acc is None else func(acc, v)
-        res = pdf[part].copy()
-        res["_off"] = pd.Series(out, index=res.index, dtype="object")
-        return res
-
-    offsets = totals.groupBy(*keys).applyInPandas(fold_offsets, schema=offset_schema) if keys else \
-        totals.groupBy(F.lit(0).alias("_all")).applyInPandas(fold_offsets, schema=offset_schema)
+                self.acc = v if self.acc is None else func(self.acc, v)
+            return [(*self.key[:-1], tag, before if self.exclusive else self.acc)]
+
+    # Level 1: the fold so far inside each (key, bucket), streamed through sorted partitions.
+    inner = d.select(*part, F.col(scan.BUCKET).alias(timers.SEGMENT), F.col(order).alias("_o"),
+                     F.col(value).alias("_v"))
+    local = timers.run_machines(inner, part, ["_o"], ["_o", "_v"], lambda key: Fold(key, False),
+                                f"{part_schema}, _o {types[order]}, _loc {return_type}")
+    totals = local.groupBy(*part).agg(F.max_by("_loc", "_o").alias("_tot"))
+    # Level 2: per key, the buckets' totals folded in bucket order give each bucket's offset.
+    per_key = totals.select(*part, F.lit(0).cast("long").alias(timers.SEGMENT), F.col(scan.BUCKET).alias("_b"),
+                            "_tot")
+    offsets = timers.run_machines(per_key, keys, ["_b"], ["_b", "_tot"], lambda key: Fold(key, True),
+                                  f"{', '.join(f'{k} {types[k]}' for k in keys)}{', ' if keys else ''}"
+                                  f"{scan.BUCKET} long, _off {return_type}")
 
     def combine(a, b):
         if a is None:
