@@ -59,6 +59,8 @@ JOBS: dict[str, Job] = {
     "order_timeout": orders.order_timeout,
     "order_ship_interval_join": orders.order_ship_interval_join,
     "order_lifecycle_summary": orders.order_lifecycle_summary,
+    "order_funnel_daily": orders.order_funnel_daily,
+    "sensor_temperature_hourly": sensors.sensor_temperature_hourly,
     "payment_inner_join": payments.payment_inner_join,
     "payment_window_join": payments.payment_window_join,
     "union_payment_feeds": payments.union_payment_feeds,

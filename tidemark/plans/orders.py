@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import micros, ts_micros
+from tidemark.functions.timeexpr import floor_div, micros, ts_micros
 from tidemark.operators import joins, scan
 from tidemark.session import output_dir
 from tidemark.sources.tables import read_table
@@ -151,3 +151,30 @@ SELECT order_id, min(ts) FILTER (WHERE event_type = 'create') AS created_at,
          / 3.6e9 AS ship_hours
 FROM order_events GROUP BY order_id
 """
+
+
+def order_funnel_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fulfilment funnel per UTC day of creation: orders created, paid, shipped and cancelled.
+
+    Built on :func:`order_lifecycle_summary`: an order counts on the day of
+    its first create, and as paid, shipped or cancelled when it has such an
+    event at all. ``paid_share`` is paid over created.
+    """
+    orders_ = order_lifecycle_summary(spark, base_dir).where(F.col("created_at").isNotNull())
+    day = F.date_from_unix_date(floor_div(ts_micros(F.col("created_at")), 86_400_000_000).cast("int"))
+    funnel = orders_.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("created"), F.count("paid_at").alias("paid"), F.count("shipped_at").alias("shipped"),
+        F.count("cancelled_at").alias("cancelled"))
+    return funnel.withColumn("paid_share", F.col("paid") / F.col("created"))
+
+
+ORDER_FUNNEL_DAILY_SQL = """
+WITH o AS (
+  SELECT order_id, min(ts) FILTER (WHERE event_type = 'create') AS c, min(ts) FILTER (WHERE event_type = 'pay') AS p,
+         min(ts) FILTER (WHERE event_type = 'ship') AS s, min(ts) FILTER (WHERE event_type = 'cancel') AS x
+  FROM order_events GROUP BY order_id)
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(c) / 86400000000) AS INTEGER) AS day, CAST(count(*) AS BIGINT) AS created, CAST(count(p) AS BIGINT) AS paid,
+       CAST(count(s) AS BIGINT) AS shipped, CAST(count(x) AS BIGINT) AS cancelled,
+       count(p) / count(*) AS paid_share
+FROM o WHERE c IS NOT NULL GROUP BY 1
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import floor_div, micros, ts_micros
+from tidemark.functions.timeexpr import floor_div, floor_to, micros, ts_micros
 from tidemark.operators import timers
 from tidemark.sources.tables import read_table
 
@@ -91,3 +91,31 @@ def throttled_latest(spark: SparkSession, base_dir: str, period: str = "3 second
     return fired.select("sensor_id", "fire_ts", "reading_id", "temperature")
 
 
+
+
+SENTINEL = -999.0
+
+
+def sensor_temperature_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and hour: readings, usable readings, and min, max and mean of usable temperatures.
+
+    A reading is usable when its temperature is a number other than the
+    -999.0 sentinel; null, NaN and sentinel readings count only in
+    ``readings``, so the gap between the two counts flags a failing sensor.
+    """
+    readings = _readings(spark, base_dir)
+    usable = F.col("temperature").isNotNull() & ~F.isnan("temperature") & (F.col("temperature") != F.lit(SENTINEL))
+    temp = F.when(usable, F.col("temperature"))
+    return readings.groupBy("sensor_id", floor_to(F.col("ts"), "1 hour").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count(temp).alias("usable"), F.min(temp).alias("min_temp"),
+        F.max(temp).alias("max_temp"), F.avg(temp).alias("avg_temp"))
+
+
+SENSOR_TEMPERATURE_HOURLY_SQL = """
+SELECT sensor_id, make_timestamp(floor(epoch_us(ts) / 3600000000)::BIGINT * 3600000000) AS hour_start,
+       CAST(count(*) AS BIGINT) AS readings, CAST(count(t) AS BIGINT) AS usable, min(t) AS min_temp,
+       max(t) AS max_temp, avg(t) AS avg_temp
+FROM (SELECT sensor_id, ts, CASE WHEN temperature IS NOT NULL AND NOT isnan(temperature) AND temperature <> -999.0
+                                 THEN temperature END AS t FROM sensor_readings)
+GROUP BY 1, 2
+"""
