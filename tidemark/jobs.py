@@ -60,6 +60,8 @@ JOBS: dict[str, Job] = {
     "order_ship_interval_join": orders.order_ship_interval_join,
     "order_lifecycle_summary": orders.order_lifecycle_summary,
     "order_funnel_daily": orders.order_funnel_daily,
+    "login_attack_summary": logins.login_attack_summary,
+    "top_urls_hourly": clicks.top_urls_hourly,
     "sensor_temperature_hourly": sensors.sensor_temperature_hourly,
     "payment_inner_join": payments.payment_inner_join,
     "payment_window_join": payments.payment_window_join,

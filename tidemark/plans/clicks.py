@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import plus, ts_micros
-from tidemark.operators import aggregates, joins, windows
+from tidemark.operators import aggregates, joins, ranking, windows
 from tidemark.operators.transforms import rebalance
 from tidemark.session import output_dir
 from tidemark.sources import jdbc
@@ -294,3 +294,21 @@ def click_last_url_upsert(spark: SparkSession, base_dir: str, url: str | None =
 CLICK_LAST_URL_UPSERT_SQL = """
 SELECT username, (list(url ORDER BY click_id DESC))[1] AS url FROM click_events WHERE username IS NOT NULL GROUP BY username
 """
+
+
+def top_urls_hourly(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` most clicked URLs per event-time hour (ties by URL), with their click counts."""
+    clicks = _clicks(spark, base_dir).where(F.col("url").isNotNull())
+    counts = windows.tumbling_count(clicks, ["url"], "ts", "1 hour")
+    return ranking.top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("url").asc()], n) \
+        .select("window_start", "window_end", "rank", "url", "cnt")
+
+
+TOP_URLS_HOURLY_SQL = """
+WITH c AS (SELECT url, floor(epoch_us(ts) / 3600000000)::BIGINT AS h, count(*) AS cnt
+           FROM click_events WHERE url IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY cnt DESC, url) AS rk FROM c)
+SELECT make_timestamp(h * 3600000000) AS window_start, make_timestamp((h + 1) * 3600000000) AS window_end,
+       CAST(rk AS INTEGER) AS rank, url, CAST(cnt AS BIGINT) AS cnt
+FROM r WHERE rk <= 3
+"""

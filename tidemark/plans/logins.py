@@ -80,3 +80,29 @@ WITH o AS (
   FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY login_id))
 SELECT user_id, login_id, ts FROM o WHERE f AND f1 AND f2
 """
+
+
+def login_attack_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user with failures: failed logins, three-failure runs, and the first and last failure.
+
+    A security report on top of :func:`login_three_fails`; users are ranked
+    by how many runs of three straight failures they show.
+    """
+    logins = _logins(spark, base_dir)
+    failed = logins.where(F.col("status") == FAIL).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("failures"), F.min("ts").alias("first_failure"), F.max("ts").alias("last_failure"))
+    runs = _three_in_a_row(spark, base_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("runs"))
+    return failed.join(runs, "user_id", "left").select(
+        "user_id", "failures", F.coalesce(F.col("runs"), F.lit(0)).alias("runs"), "first_failure", "last_failure")
+
+
+LOGIN_ATTACK_SUMMARY_SQL = """
+WITH o AS (
+  SELECT user_id, ts, coalesce(status = 'fail', false) AS f,
+         lag(coalesce(status = 'fail', false), 1) OVER w AS f1, lag(coalesce(status = 'fail', false), 2) OVER w AS f2
+  FROM login_events WINDOW w AS (PARTITION BY user_id ORDER BY ts, login_id))
+SELECT user_id, CAST(count(*) FILTER (WHERE f) AS BIGINT) AS failures,
+       CAST(count(*) FILTER (WHERE f AND f1 AND f2) AS BIGINT) AS runs,
+       min(ts) FILTER (WHERE f) AS first_failure, max(ts) FILTER (WHERE f) AS last_failure
+FROM o GROUP BY user_id HAVING count(*) FILTER (WHERE f) > 0
+"""
