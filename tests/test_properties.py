@@ -151,3 +151,15 @@ def test_keyed_scans_never_gather_rows_in_one_partition(spark):
             assert "SinglePartition" not in plan
     finally:
         spark.conf.unset(ROWS_PER_BUCKET_CONF)
+
+
+def test_filters_and_columns_reach_the_scan(spark):
+    from compare import data_dir
+    from tidemark.plans import behavior, clicks
+
+    base = data_dir("sf0.001")
+    plan = clicks.user_clicks_filter(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(username,sitewatch_bot)" in plan
+    plan = behavior.hourly_pv_uv(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(behavior,pv)" in plan
+    assert "ReadSchema: struct<user_id:string,behavior:string,ts:bigint>" in plan
