@@ -70,3 +70,18 @@ def test_ingest_stream_lands_each_message_once(spark):
     FROM (SELECT *, string_split(value, ',') AS p FROM behavior_lines WHERE value IS NOT NULL)
     WHERE len(p) = 5 AND regexp_full_match(p[5], '-?[0-9]+')"""
     assert_same_rows(spark_rows(got), duck_rows(duck(base), sql))
+
+
+def test_stream_sessions_keep_clicks_exactly_one_gap_apart(spark):
+    from datetime import datetime, timedelta
+
+    t0 = datetime(2026, 5, 4)
+    # made-up clicks for the test: three exactly 5 s apart, then one after a longer pause
+    rows = [(1, "u", "./a", t0, t0), (2, "u", "./b", t0 + timedelta(seconds=5), t0),
+            (3, "u", "./c", t0 + timedelta(seconds=10), t0), (4, "u", "./d", t0 + timedelta(seconds=30), t0),
+            (5, "v", "./e", t0 + timedelta(seconds=90), t0)]
+    df = spark.createDataFrame(rows, "click_id long, username string, url string, ts timestamp, arrival_ts timestamp")
+    got = _two_legs(df, "click_id", lambda feed, out, ck: clicks.click_sessions_stream(spark, feed, out, ck), total=5)
+    sessions = sorted((r.username, r.session_start, r.session_end, r.cnt) for r in got.collect())
+    assert ("u", t0, t0 + timedelta(seconds=15), 3) in sessions
+    assert ("u", t0 + timedelta(seconds=30), t0 + timedelta(seconds=35), 1) in sessions
