@@ -30,3 +30,16 @@ def test_console_prints_a_table(spark, capsys):
     out = capsys.readouterr().out
     assert "sample" in out
     assert "|1  |a  |" in out
+
+
+def test_upsert_statements_per_dialect():
+    from tidemark.sources.jdbc import _merge_sql
+
+    types = {"user_key": "VARCHAR(64)"}
+    std = _merge_sql("t", "s_1", ["user_key"], ["user_key", "url"], "standard", types)
+    assert std.startswith('MERGE INTO t t USING s_1 s ON t.user_key = CAST(s."user_key" AS VARCHAR(64))')
+    assert 'WHEN MATCHED THEN UPDATE SET url = CAST(s."url" AS VARCHAR(4000))' in std
+    pg = _merge_sql("t", "s_1", ["user_key"], ["user_key", "url"], "postgres", types)
+    assert "ON CONFLICT (user_key) DO UPDATE SET url = EXCLUDED.url" in pg
+    my = _merge_sql("t", "s_1", ["user_key"], ["user_key", "url"], "mysql", types)
+    assert "CAST(s.`url` AS VARCHAR(4000))" in my and "ON DUPLICATE KEY UPDATE url = VALUES(url)" in my
