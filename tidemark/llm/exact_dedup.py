@@ -44,8 +44,8 @@ def _positions(digest: Column) -> Column:
         F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") % BLOCK_BITS for i in range(PROBES)]))
 
 
-def repeated_positions(digests: DataFrame, bits_per_row: int = 16, max_filter_bits: int = 1 << 28) -> tuple[DataFrame, int]:
-    """First pass: per block, the bitmap of positions that two or more rows of ``digest`` hit.
+def bloom_filter(digests: DataFrame, least: int, bits_per_row: int = 16, max_filter_bits: int = 1 << 28) -> tuple[DataFrame, int]:
+    """First pass: per block, the bitmap of positions that at least ``least`` rows of ``digest`` (hex) hit, and the blocks.
 
     The filter grows with the rows up to ``max_filter_bits`` (32 MB by default), the proven bound of
     what the second pass broadcasts. Beyond it, more rows count as possibly repeated.
@@ -54,26 +54,26 @@ def repeated_positions(digests: DataFrame, bits_per_row: int = 16, max_filter_bi
     blocks = max(1, min(wanted, max_filter_bits) // BLOCK_BITS)
     hits = (digests.select(_block(F.col("digest"), blocks).alias("block"),
                            F.explode(_positions(F.col("digest"))).alias("bit"))
-            .groupBy("block", "bit").count().filter("count > 1"))
+            .groupBy("block", "bit").count().filter(F.col("count") >= least))
     return hits.groupBy("block").agg(F.bitmap_construct_agg(F.col("bit")).alias("bitmap")), blocks
 
 
-def flag_possible_copies(rows: DataFrame, filter_blocks: DataFrame, blocks: int) -> DataFrame:
-    """Second pass: adds ``maybe_copied``, true where every position of the row's ``digest`` was hit twice."""
+def flag_hits(rows: DataFrame, filter_blocks: DataFrame, blocks: int) -> DataFrame:
+    """Second pass: adds ``hit``, true where the filter holds every position of the row's ``digest``."""
     tested = rows.withColumn("block", _block(F.col("digest"), blocks)).join(F.broadcast(filter_blocks), "block", "left")
     byte = lambda bit: F.conv(F.hex(F.substring(F.col("bitmap"), (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     hit = F.forall(_positions(F.col("digest")), lambda bit: F.getbit(byte(bit), bit % 8) == 1)
-    return tested.withColumn("maybe_copied", F.coalesce(hit, F.lit(False))).drop("block", "bitmap")
+    return tested.withColumn("hit", F.coalesce(hit, F.lit(False))).drop("block", "bitmap")
 
 
 def copy_groups(digests: DataFrame) -> DataFrame:
     """Per distinct (digest, id): its rows ``n``, and the group's ``keep_id`` and ``group_size``.
 
     Both levels aggregate before they shuffle, so a text that fills a third of the corpus is one row
-    per task by the time it moves.
+    per task by the time it moves; the groups land first so that the join may split a large one.
     """
     rows = digests.groupBy("digest", "id").agg(F.count("*").alias("n"))
-    groups = rows.groupBy("digest").agg(F.max("id").alias("keep_id"), F.sum("n").alias("group_size"))
+    groups = landed(digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
     return rows.join(groups, "digest")
 
 
@@ -85,10 +85,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     apart by number, and exactly one of them stays. An empty table gives an empty result.
     """
     digests = landed(docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")))
-    flagged = flag_possible_copies(digests, *repeated_positions(digests, **filter_size))
-    single = flagged.filter(~F.col("maybe_copied")).select(
+    flagged = flag_hits(digests, *bloom_filter(digests, 2, **filter_size))
+    single = flagged.filter(~F.col("hit")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
-    copied = (copy_groups(flagged.filter("maybe_copied"))
+    copied = (copy_groups(flagged.filter("hit"))
               .select("*", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
               .select("id", "keep_id", "group_size",
                       (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "digest"))
@@ -99,15 +99,15 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The documents without their exact copies, whole rows; rules as in :func:`find_copies`."""
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
     digests = landed(rows.select("id", "digest"))
-    bloom = repeated_positions(digests, **filter_size)
-    keepers = (copy_groups(flag_possible_copies(digests, *bloom).filter("maybe_copied"))
+    bloom = bloom_filter(digests, 2, **filter_size)
+    keepers = (copy_groups(flag_hits(digests, *bloom).filter("hit"))
                .filter(F.col("id").eqNullSafe(F.col("keep_id")))
                .select(F.col("id").alias("keeper"), F.col("digest").alias("of")))
-    flagged = flag_possible_copies(rows, *bloom)
-    copied = (flagged.filter("maybe_copied")
+    flagged = flag_hits(rows, *bloom)
+    copied = (flagged.filter("hit")
               .join(keepers, (F.col("digest") == F.col("of")) & F.col("id").eqNullSafe(F.col("keeper")), "left_semi")
               .dropDuplicates(["digest", "id"]))
-    return flagged.filter(~F.col("maybe_copied")).select("row.*").unionByName(copied.select("row.*"))
+    return flagged.filter(~F.col("hit")).select("row.*").unionByName(copied.select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

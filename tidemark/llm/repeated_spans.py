@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import landed, read_corpus
+from tidemark.llm.exact_dedup import bloom_filter, flag_hits
 
 #: Odd multiplier of the rolling hash and its inverse modulo 2**64; a random number for each byte value.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -159,7 +160,10 @@ def repeated_starts(texts: DataFrame, length: int, gram: int, crowd: int) -> Dat
     contents = landed(contents.join(contents.groupBy("key").agg(F.count("*").alias("cells")), "key")
                       .filter("times > 1 OR cells > 1").select("key", "content", "times", "cells", "of.*"))
     whole = contents.filter("times > 1").select("key", "content", F.lit(0).alias("low"), F.col("n").alias("high"))
-    fragments = contents.filter("cells > 1").join(texts, ["a", "b"]).select(
+    digest = F.md5(F.concat_ws(" ", "a", "b"))
+    holders = bloom_filter(contents.filter("cells > 1").select("a", "b").distinct().select(digest.alias("digest")), 1)
+    held = flag_hits(texts.withColumn("digest", digest), *holders).filter("hit")  # few texts hold the cells to compare
+    fragments = contents.filter("cells > 1").join(held, ["a", "b"]).select(
         "key", "content", "cells", "n", "lead", F.expr(f"substring(text, start + 1, n + {length - 1})").alias("text"))
     ranges = whole.unionByName(_compare(fragments.filter(F.col("cells") <= crowd), length))
     if not contents.filter(F.col("cells") > crowd).isEmpty():
