@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from tidemark.sources import lines, rows, topic
 
 
@@ -38,8 +40,18 @@ def test_upsert_statements_per_dialect():
     types = {"user_key": "VARCHAR(64)"}
     std = _merge_sql("t", "s_1", ["user_key"], ["user_key", "url"], "standard", types)
     assert std.startswith('MERGE INTO t t USING s_1 s ON t.user_key = CAST(s."user_key" AS VARCHAR(64))')
-    assert 'WHEN MATCHED THEN UPDATE SET url = CAST(s."url" AS VARCHAR(4000))' in std
+    assert 'WHEN MATCHED THEN UPDATE SET url = CAST(s."url" AS VARCHAR(32000))' in std
     pg = _merge_sql("t", "s_1", ["user_key"], ["user_key", "url"], "postgres", types)
     assert "ON CONFLICT (user_key) DO UPDATE SET url = EXCLUDED.url" in pg
     my = _merge_sql("t", "s_1", ["user_key"], ["user_key", "url"], "mysql", types)
-    assert "CAST(s.`url` AS VARCHAR(4000))" in my and "ON DUPLICATE KEY UPDATE url = VALUES(url)" in my
+    assert "SELECT s.`user_key`, s.`url` FROM s_1 s" in my and "CAST" not in my and "ON DUPLICATE KEY UPDATE url = VALUES(url)" in my
+
+
+def test_only_a_missing_folder_reads_as_empty(spark, tmp_path):
+    from tidemark.sources.tables import read_if_written
+
+    assert read_if_written(spark, f"{tmp_path}/none", "a int").count() == 0
+    (tmp_path / "store").mkdir()
+    (tmp_path / "store" / "part-0.parquet").write_text("made up for the test: no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_written(spark, f"{tmp_path}/store", "a int").collect()

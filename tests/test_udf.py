@@ -99,3 +99,13 @@ def test_histogram_json_format(spark):
     expected = {u: json.dumps(dict(sorted(m.items())), ensure_ascii=False, separators=(",", ":"))
                 for u, m in counts.items()}
     assert got == expected
+
+
+def test_large_integers_stay_exact_next_to_nulls(spark):
+    big = 2**60 + 1
+    df = spark.createDataFrame([("a", 1, big), ("a", 2, None), ("a", 3, 1)], "k string, n long, v long")
+    same = udf.scalar(lambda v: v, "long")
+    assert [r[0] for r in df.orderBy("n").select(same("v")).collect()] == [big, None, 1]
+    folded = udf.running_reduce(df, ["k"], "n", "v", lambda a, b: a + b, "long")
+    assert [r.reduced for r in folded.orderBy("n").collect()] == [big, big, big + 1]
+    assert [r.v for r in udf.flat_map(df, lambda row: [(row["v"],)], "v long").collect()] == [big, None, 1]

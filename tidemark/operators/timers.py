@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.functions.timeexpr import micros, ts_micros
 from tidemark.operators import scan
@@ -96,15 +98,15 @@ def run_machines(df: DataFrame, keys: Sequence[str], order: Sequence[str], colum
     materialised as a whole and there is no per-group overhead.
     """
     part = [*keys, SEGMENT]
-    names = [f.split()[0] for f in schema.split(",")]
+    fields = arrow_fields(schema)
     laid = (df.select(*part, *columns).repartition(*[F.col(c) for c in part])
             .sortWithinPartitions(*part, *order))
 
     def run(batches):
         current, m, out = None, None, []
-        for pdf in batches:
-            key_cols = [pdf[c].tolist() for c in part]
-            row_cols = [pdf[c].tolist() for c in columns]
+        for batch in batches:
+            key_cols = [batch.column(c).to_pylist() for c in part]
+            row_cols = [batch.column(c).to_pylist() for c in columns]
             for key, row in zip(zip(*key_cols), zip(*row_cols)):
                 if key != current:
                     if m is not None:
@@ -112,13 +114,24 @@ def run_machines(df: DataFrame, keys: Sequence[str], order: Sequence[str], colum
                     current, m = key, machine(key)
                 out.extend(m.step(row))
             if len(out) >= batch_rows:
-                yield pd.DataFrame(out, columns=names)
+                yield arrow_rows(out, fields)
                 out = []
         if m is not None:
             out.extend(m.finish())
-        yield pd.DataFrame(out, columns=names)
+        yield arrow_rows(out, fields)
 
-    return laid.mapInPandas(run, schema=schema)
+    return laid.mapInArrow(run, schema=schema)
+
+
+def arrow_fields(schema: str) -> pa.Schema:
+    """The Arrow columns of a DDL schema; to be called on the Spark driver."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def arrow_rows(rows: Sequence[tuple], fields: pa.Schema) -> pa.RecordBatch:
+    """Tuples as an Arrow batch of the given columns; integers keep all their digits next to nulls."""
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
 
 class _PeriodMachine(Machine):

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +29,22 @@ def scalar(func: Callable[..., Any], return_type: str) -> Callable[..., Column]:
     ``func`` takes one Python value per argument column (None for nulls) and
     returns one value of ``return_type``.
     """
-    @F.pandas_udf(return_type)
-    def apply(*series: pd.Series) -> pd.Series:
-        frame = pd.concat(series, axis=1)
-        values = [func(*[None if pd.isna(v) else v for v in row]) for row in frame.itertuples(index=False)]
-        return pd.Series(values, dtype="object")
+    kind = timers.arrow_fields(f"v {return_type}").field(0).type
+
+    @F.arrow_udf(return_type)
+    def apply(*columns: pa.Array) -> pa.Array:
+        return pa.array([func(*row) for row in zip(*(c.to_pylist() for c in columns))], kind)
     return apply
 
 
 def flat_map(df: DataFrame, func: Callable[[dict], Iterable[tuple]], schema: str) -> DataFrame:
     """Rows produced by ``func`` for each input row (given as a dict): zero, one or many."""
-    names = [f.strip().split()[0] for f in schema.split(",")]
+    fields = timers.arrow_fields(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                out.extend(func({k: (None if _missing(v) else v) for k, v in row.items()}))
-            yield pd.DataFrame(out, columns=names)
-    return df.mapInPandas(run, schema=schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield timers.arrow_rows([made for row in batch.to_pylist() for made in func(row)], fields)
+    return df.mapInArrow(run, schema=schema)
 
 
 def _missing(v) -> bool:

@@ -167,7 +167,10 @@ def click_count_sql(spark: SparkSession, base_dir: str, out_dir: str | None = No
               f"USING parquet OPTIONS (path '{table_path(base_dir, 'click_events')}')")
     spark.sql(f"CREATE TABLE {sink} (username STRING, cnt BIGINT) USING parquet LOCATION '{out}/counts'")
     spark.sql(f"INSERT INTO {sink} SELECT username, COUNT(url) FROM {source} GROUP BY username")
-    return spark.table(sink)
+    schema = spark.table(sink).schema
+    spark.sql(f"DROP TABLE {sink}")  # the files stay
+    spark.catalog.dropTempView(source)
+    return spark.read.schema(schema).parquet(f"{out}/counts")
 
 
 CLICK_COUNT_SQL_SQL = """

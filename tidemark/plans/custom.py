@@ -143,25 +143,32 @@ class IdleTimer(timers.Machine):
     def __init__(self, key: tuple, idle_us: int):
         super().__init__(key)
         self.idle_us = idle_us
-        self.deadline = None
+        self.due = None
         self.last = None
         self.clicks = 0
 
     def _fire(self):
-        return (self.key[0], self.deadline, self.last, self.clicks)
+        return (self.key[0], self.due, self.last, self.clicks)
 
     def step(self, row: tuple) -> list[tuple]:
         t, click_id = row
         out = []
-        if self.deadline is not None and t > self.deadline:
+        if self.due is not None and t > self.due:
             out.append(self._fire())
             self.clicks = 0
-        self.deadline, self.last = t + self.idle_us, click_id
+        self.due, self.last = t + self.idle_us, click_id
         self.clicks += 1
         return out
 
+    def deadline(self) -> int | None:
+        return self.due
+
+    def on_timer(self, now_us: int) -> list[tuple]:
+        out, self.due, self.clicks = self.finish(), None, 0
+        return out
+
     def finish(self) -> list[tuple]:
-        return [self._fire()] if self.deadline is not None else []
+        return [self._fire()] if self.due is not None else []
 
 
 def keyed_process_udf(spark: SparkSession, base_dir: str, idle: str = "10 seconds") -> DataFrame:

@@ -35,8 +35,9 @@ def order_pay_within(spark: SparkSession, base_dir: str, within: str = "5 second
     ``<out>/timeout``; returns both.
     """
     out = out_dir or output_dir(spark, "order_pay_within")
-    pay_within(_orders(spark, base_dir), within).write.partitionBy("outcome").parquet(f"{out}/outcomes")
-    return spark.read.parquet(f"{out}/outcomes").select(
+    outcomes = pay_within(_orders(spark, base_dir), within)
+    outcomes.write.partitionBy("outcome").parquet(f"{out}/outcomes")
+    return spark.read.schema(outcomes.schema).parquet(f"{out}/outcomes").select(
         "order_id", "create_id", F.col("outcome").cast("string"), "create_ts", "pay_id", "pay_ts")
 
 

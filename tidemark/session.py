@@ -54,8 +54,7 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
-    Without either, results go below the session's warehouse folder, the
-    location a cluster already shares for tables.
+    Without either there is no folder that all executors are known to share.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -63,7 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tidemark-shared"
+    raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.behavior import parse_behavior_line, reject_reason
+from tidemark.sources.tables import read_if_written
 
 LINE_SCHEMA = "value string"
 
@@ -86,7 +87,4 @@ def land_behavior(lines: DataFrame, path: str, column: str = "value") -> tuple[s
 def read_landed(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
     """Read one status folder written by :func:`land_behavior` (empty when it has no rows)."""
     schema = ", ".join(f for f in TYPED_BEHAVIOR_SCHEMA.split(", ") if f.split()[0] != "status")
-    try:
-        return spark.read.schema(schema).parquet(folder).select(*columns)
-    except Exception:
-        return spark.createDataFrame([], schema).select(*columns)
+    return read_if_written(spark, folder, schema).select(*columns)

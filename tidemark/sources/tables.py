@@ -36,6 +36,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files under ``path``, or no rows while the folder does not exist; any other error is raised."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Read a folder that receives files of one table as a stream, with the table's schema."""

@@ -46,7 +46,7 @@ def _quarantine(parsed: DataFrame, out: str, checkpoint: str, trigger: str):
 
 def hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint: str, servers: str | None = None,
                     topic_name: str | None = None, trigger: str = "available_now",
-                    max_files_per_trigger: int | None = 1, size: str = "1 hour", slide: str = "5 minutes",
+                    max_files_per_trigger: int | None = None, size: str = "1 hour", slide: str = "5 minutes",
                     n: int = 3, timeout_s: float | None = None) -> DataFrame:
     """Append the top ``n`` viewed items of each sliding window once the watermark closes it.
 
@@ -85,7 +85,7 @@ RANKING_SCHEMA = "window_start timestamp, window_end timestamp, rank int, item_i
 
 def live_hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint: str, servers: str | None = None,
                          topic_name: str | None = None, trigger: str = "available_now",
-                         max_files_per_trigger: int | None = 1, size: str = "1 hour", slide: str = "5 minutes",
+                         max_files_per_trigger: int | None = None, size: str = "1 hour", slide: str = "5 minutes",
                          n: int = 3, timeout_s: float | None = None) -> DataFrame:
     """Keep each sliding window's current top ``n`` items (all behaviours) as an upserted table.
 
@@ -145,7 +145,7 @@ UV_SCHEMA = "window_start timestamp, window_end timestamp, uv bigint"
 
 
 def unique_visitors_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           trigger: str = "available_now", max_files_per_trigger: int | None = 1,
+                           trigger: str = "available_now", max_files_per_trigger: int | None = None,
                            size: str = "1 hour", timeout_s: float | None = None) -> DataFrame:
     """Exact distinct page-viewing users per hour, appended once the watermark closes the hour.
 
@@ -163,7 +163,7 @@ def unique_visitors_stream(spark: SparkSession, source: str, out: str, checkpoin
 
 
 def approx_unique_visitors_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                  trigger: str = "available_now", max_files_per_trigger: int | None = 1,
+                                  trigger: str = "available_now", max_files_per_trigger: int | None = None,
                                   size: str = "1 hour", rsd: float = 0.01,
                                   timeout_s: float | None = None) -> DataFrame:
     """Approximate distinct page-viewing users per closed hour from HyperLogLog++ state."""
@@ -185,7 +185,7 @@ INGEST_SCHEMA = ("topic_partition int, topic_offset bigint, record_ts timestamp,
 
 def behavior_ingest_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                            servers: str | None = None, topic_name: str | None = None,
-                           trigger: str = "available_now", max_files_per_trigger: int | None = 1,
+                           trigger: str = "available_now", max_files_per_trigger: int | None = None,
                            timeout_s: float | None = None) -> DataFrame:
     """Land topic messages as typed behaviour rows, once per partition and offset; quarantine the rest.
 

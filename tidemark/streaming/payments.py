@@ -22,12 +22,13 @@ def _payments(spark: SparkSession, app_source: str, wallet_source: str, max_file
         "order_id", F.lit(0).alias("side"), F.col("payment_id").alias("rid"), "ts")
     wallet = stream_table(spark, wallet_source, "wallet_receipts", max_files).select(
         "order_id", F.lit(1).alias("side"), F.col("receipt_id").alias("rid"), "ts")
-    return app.unionByName(wallet).withWatermark("ts", delay).withColumn("t", F.unix_micros("ts"))
+    # A watermark on each feed: the slower one holds back the time at which rows count as late.
+    return app.withWatermark("ts", delay).unionByName(wallet.withWatermark("ts", delay)).withColumn("t", F.unix_micros("ts"))
 
 
 def payment_reconcile_stream(spark: SparkSession, app_source: str, wallet_source: str, out: str, checkpoint: str,
                              within: str = "5 seconds", delay: str = "10 seconds", trigger: str = "available_now",
-                             max_files_per_trigger: int | None = 1, timeout_s: float | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Reconcile both feeds continuously: matches as they happen, expiries when the watermark passes them.
 
     The watermark allows ``delay`` of out-of-order arrival across the two
@@ -84,7 +85,7 @@ class PayWithinStream(Machine):
 
 def order_pay_within_stream(spark: SparkSession, source: str, out: str, checkpoint: str, within: str = "5 seconds",
                             delay: str = "10 seconds", trigger: str = "available_now",
-                            max_files_per_trigger: int | None = 1, timeout_s: float | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """The paid-or-timeout order pattern on the order stream; timeouts fire as the watermark passes deadlines.
 
     Paid orders go to ``<out>/outcome=paid`` and timeouts to the side output
@@ -101,5 +102,5 @@ def order_pay_within_stream(spark: SparkSession, source: str, out: str, checkpoi
     writer = result.writeStream.format("parquet").partitionBy("outcome").option("path", f"{out}/outcomes") \
         .option("checkpointLocation", f"{checkpoint}/outcomes").outputMode("append")
     sinks.run([sinks.with_trigger(writer, trigger).start()], timeout_s)
-    return spark.read.parquet(f"{out}/outcomes").select(
+    return spark.read.schema(result.schema).parquet(f"{out}/outcomes").select(
         "order_id", "create_id", F.col("outcome").cast("string"), "create_ts", "pay_id", "pay_ts")

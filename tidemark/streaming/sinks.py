@@ -8,12 +8,16 @@ Together with the query checkpoint this gives exactly-once output.
 
 from __future__ import annotations
 
+import math
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidemark.sources.tables import read_if_written
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     """``'available_now'`` drains what is there and stops; anything else is a processing-time interval."""
@@ -23,10 +27,14 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
 
 
 def run(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for the queries to finish (``available_now``) or until ``timeout_s``, then stop them."""
+    """Wait for the queries to finish (``available_now``) or until ``timeout_s``, then stop them.
+
+    As soon as one query fails the others are stopped too and the error is raised.
+    """
+    end = time.monotonic() + timeout_s if timeout_s is not None else math.inf
     try:
-        for q in queries:
-            q.awaitTermination(timeout_s)
+        while any(q.isActive for q in queries) and not any(q.exception() for q in queries) and time.monotonic() < end:
+            next((q for q in queries if q.isActive), queries[0]).awaitTermination(min(1, max(end - time.monotonic(), 0.01)))
     finally:
         for q in queries:
             if q.isActive:
@@ -48,10 +56,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All batch folders under ``root`` as one table (``batch_id`` included); empty when none yet."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    return read_if_written(spark, root, f"{schema}, batch_id bigint")
 
 
 def latest_per_key(versions: DataFrame, keys: list[str]) -> DataFrame:
@@ -99,7 +104,4 @@ def append_new_messages(batch: DataFrame, root: str, batch_id: int, partition: s
 
 def read_batches_layout(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Read a ``batch_id=`` partitioned folder with the given columns (empty when nothing landed yet)."""
-    try:
-        return spark.read.schema(schema).parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_written(spark, root, schema)

@@ -2,15 +2,16 @@
 
 A machine per key lives in the group state between micro-batches: only its
 attributes (plain values) are stored, and the machine is rebuilt around
-them, so state stays as small as the machine's own data. Each batch hands
-the key's new rows to the machine in time order; afterwards the machine
-names its next deadline, which becomes the group's event-time timeout, and
-when the watermark passes it the machine's timer fires.
+them. New rows wait in the state until the watermark passes their time, so
+the machine gets them in time order however micro-batches split them. The
+next waiting row or the machine's deadline, whichever comes first, becomes
+the group's event-time timeout.
 """
 
 from __future__ import annotations
 
 import pickle
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -24,7 +25,8 @@ def run_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
               machine: Callable[[tuple], Machine], schema: str) -> DataFrame:
     """Run a :class:`~tidemark.operators.timers.Machine` per key over a watermarked stream.
 
-    Each micro-batch's rows of a key reach it sorted by ``order``.
+    A key's rows reach it sorted by ``order``, whose first column is the event time in epoch
+    microseconds; rows later than the watermark delay are left out, as in any watermarked operator.
 
     ``columns`` are the fields handed to ``step`` (times in epoch
     microseconds). Output rows follow ``schema``; append mode.
@@ -32,29 +34,28 @@ def run_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     names = [f.strip().split()[0] for f in schema.split(",")]
 
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        m = machine(key)
+        m, waiting = machine(key), []
         if state.exists:
-            m.__dict__.update(pickle.loads(state.get[0]))
-        out: list[tuple] = []
-        if state.hasTimedOut:
-            out.extend(m.on_timer(state.getCurrentWatermarkMs() * 1000))
-        else:
-            frames = list(batches)
-            if frames:
-                pdf = pd.concat(frames).sort_values(list(order), kind="stable")
-                for row in zip(*[pdf[c].tolist() for c in columns]):
-                    out.extend(m.step(row))
+            stored, waiting = pickle.loads(state.get[0])
+            m.__dict__.update(stored)
+        if not state.hasTimedOut:
+            for pdf in batches:
+                waiting += zip(zip(*[pdf[c].tolist() for c in order]), zip(*[pdf[c].tolist() for c in columns]))
+        waiting.sort(key=lambda r: r[0])
         watermark_ms = state.getCurrentWatermarkMs()
+        passed = bisect_left(waiting, watermark_ms * 1000, key=lambda r: r[0][0])
+        out = [made for _, row in waiting[:passed] for made in m.step(row)]
+        waiting = waiting[passed:]
         due = m.deadline()
         while due is not None and due // 1000 < watermark_ms:
-            # A late row set a deadline the watermark has already passed.
             out.extend(m.on_timer(watermark_ms * 1000))
             due = m.deadline()
-        if due is None:
-            state.remove()
+        timers = [t for t in (due, waiting[0][0][0] if waiting else None) if t is not None]
+        if timers:
+            state.update((pickle.dumps((m.__dict__, waiting)),))
+            state.setTimeoutTimestamp(max(min(timers) // 1000, watermark_ms) + 1)
         else:
-            state.update((pickle.dumps(m.__dict__),))
-            state.setTimeoutTimestamp(due // 1000)
+            state.remove()
         yield pd.DataFrame(out, columns=names)
 
     return df.groupBy(*keys).applyInPandasWithState(

@@ -12,7 +12,7 @@ COUNT_SCHEMA = "word string, cnt bigint"
 
 
 def word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: str, trigger: str = "available_now",
-                      max_files_per_trigger: int | None = 1, timeout_s: float | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
     """Running count per word; each micro-batch appends the words whose count changed.
 
     Counts are kept in the query's state (update mode) and every change is
