@@ -117,7 +117,7 @@ class Mix:
             return pd.Series(permuted((slot % blocks).to_numpy(), blocks.to_numpy(), seed.to_numpy()))
 
         draws = self.spark.createDataFrame(self.draws, "shard int, source_no int, first long, n long, blocks long")
-        slot = draws.repartition("shard").select("shard", "source_no", "blocks", F.explode(
+        slot = draws.repartition(self.draws[-1][0] + 1 if self.draws else 1, "shard").select("shard", "source_no", "blocks", F.explode(
             F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot"))
         return slot.select("shard", "source_no", block("slot", "blocks", "source_no").alias("block"),
                            F.expr("slot div blocks").alias("pass"))
@@ -148,7 +148,8 @@ class Mix:
         first, last = F.expr(f"start div {self.block_words}"), F.expr(f"(start + size - 1) div {self.block_words}")
         blocks = self.places().filter("size > 0").select("*", F.explode(F.sequence(first, last)).alias("block"))
         begin = F.col("block") * self.block_words - F.col("start")
-        return blocks.join(self.slots(), ["source_no", "block"]).select(
+        slots = self.slots().hint("merge")  # grows with the corpus, which the planner cannot see from the draws
+        return blocks.join(slots, ["source_no", "block"]).select(
             "shard", "pass", "doc", "copy", F.greatest(begin, F.lit(0)).alias("low"),
             F.least(begin + self.block_words, "size").alias("high"))
 
