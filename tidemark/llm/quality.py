@@ -76,7 +76,7 @@ def hashed_features(text: Words) -> tuple[np.ndarray, np.ndarray]:
     for shape, n in text.shapes.items():
         ends[shape[:1] + shape[-2:]] += n
     at = [zlib.crc32(w) for w in text.words] + [zlib.crc32(b"shape " + e) for e in ends] + [zlib.crc32(b"said twice")]
-    share = np.array([*text.words.values(), *ends.values(), text.stutters], np.float32) / (text.total + 20)
+    share = np.array([*text.words.values(), *ends.values(), text.stutters], np.float32) / (text.total + 10)
     return np.r_[0, 1 + np.array(at, np.int64) % (DIMENSIONS - 1)], np.r_[np.float32(1), share]
 
 
@@ -103,7 +103,6 @@ def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, pa
     row = np.repeat(np.arange(len(rows)), [len(at) for at, _ in rows])
     column, value = np.concatenate([at for at, _ in rows]), np.concatenate([share for _, share in rows])
     weights, squares = np.zeros(DIMENSIONS), np.full(DIMENSIONS, 1e-12)
-    weights[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     for _ in range(passes):
         error = (1 / (1 + np.exp(-np.bincount(row, value * weights[column], len(rows)))) - labels) / len(rows)
         slope = np.bincount(column, value * error[row], DIMENSIONS) + 1e-6 * weights
