@@ -243,17 +243,34 @@ def test_rise_alert_keeps_value_when_asked(spark):
         ms(1300), ms(3000)]
 
 
-def test_control_filter_both_paths_agree(spark):
+def test_control_filter_with_and_without_buckets(spark):
     from tidemark.sources.tables import read_table
     from compare import data_dir
 
     base = data_dir("odd")
     clicks = read_table(spark, base, "click_events")
     control = read_table(spark, base, "user_filters")
-    small = joins.control_filter(clicks, control, "username", "ts", "filter_id")
-    large = joins.control_filter(clicks, control, "username", "ts", "filter_id", broadcast_rows=0)
-    assert sorted(spark_rows(small)) == sorted(spark_rows(large))
-    assert small.count() > 0
+    one_level = joins.control_filter(clicks, control, "username", "ts", "filter_id")
+    bucketed = joins.control_filter(clicks, control, "username", "ts", "filter_id", rows_per_bucket=50)
+    assert sorted(spark_rows(one_level)) == sorted(spark_rows(bucketed))
+    assert one_level.count() > 0
+
+
+def test_buckets_stay_bounded_with_wild_values(spark):
+    from tidemark.operators import scan
+
+    # made up for the test: evenly spaced times, 4 in 10,000 of them in the wrong unit
+    rows = spark.range(200_000).select(F.when(F.col("id") % 2500 == 0, F.col("id") * 10**9).otherwise(F.col("id")).alias("t"))
+    for ranges in (scan.MAX_RANGES, 5):
+        scan.MAX_RANGES, before = ranges, scan.MAX_RANGES
+        try:
+            sizes = rows.groupBy(scan.order_buckets(rows, "t", 10_000).alias("b")).agg(
+                F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).orderBy("b").collect()
+        finally:
+            scan.MAX_RANGES = before
+        assert all(x.hi < y.lo for x, y in zip(sizes, sizes[1:]))
+        assert len(sizes) >= 20 or ranges == 5
+        assert max(r.n for r in sizes) <= (20_000 if ranges > 5 else 45_000)
 
 
 def test_key_time_lines_and_event_view(spark):

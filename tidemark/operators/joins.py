@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import floor_div, micros, ts_micros
@@ -57,41 +57,17 @@ def _signed_micros(duration: str | int) -> int:
 
 
 def control_filter(events: DataFrame, control: DataFrame, value: str, ts: str, control_order: str,
-                   rows_per_bucket: int = 1_000_000, broadcast_rows: int = 200_000) -> DataFrame:
+                   rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Events whose ``value`` equals the control value in force at the event's ``ts``.
 
     A control row holds from its ``ts`` until the next control row in
     (``ts``, ``control_order``) order; at equal times the later row wins.
     Null or empty control values, and events before the first control row,
-    pass nothing.
-
-    When the control table has at most ``broadcast_rows`` rows (counted
-    first), its intervals are broadcast and each event probes the intervals
-    of its own value: the events are never shuffled. Beyond that size it is
-    an as-of merge: both inputs are merged in time order (control rows first
+    pass nothing. Both inputs are merged in time order (control rows first
     at equal times) and the latest control row is carried to each event with
-    a bucketed global running maximum.
+    a bucketed global running maximum, so neither a busy value nor a long
+    control history gathers in one task.
     """
-    if control.count() <= broadcast_rows:
-        return _control_intervals_join(events, control, value, ts, control_order)
-    return _control_as_of(events, control, value, ts, control_order, rows_per_bucket)
-
-
-def _control_intervals_join(events: DataFrame, control: DataFrame, value: str, ts: str,
-                            control_order: str) -> DataFrame:
-    """Broadcast join of events with the (small, size-checked) control intervals of the same value."""
-    w = Window.orderBy(F.col(ts), F.col(control_order))
-    intervals = control.select(F.col(value).cast("string").alias("_v"), F.col(ts).alias("_since"),
-                               F.lead(ts).over(w).alias("_until"))
-    intervals = intervals.where(F.col("_v").isNotNull() & (F.col("_v") != "")
-                                & (F.col("_until").isNull() | (F.col("_until") > F.col("_since"))))
-    cond = ((events[value] == F.col("_v")) & (events[ts] >= F.col("_since"))
-            & (F.col("_until").isNull() | (events[ts] < F.col("_until"))))
-    return events.join(F.broadcast(intervals), on=cond, how="left_semi")
-
-
-def _control_as_of(events: DataFrame, control: DataFrame, value: str, ts: str, control_order: str,
-                   rows_per_bucket: int) -> DataFrame:
     cols = events.columns
     ev = events.select(F.struct(*[F.col(c) for c in cols]).alias("_row"), F.col(ts).alias("_t"),
                        F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_cid"),

@@ -30,11 +30,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
-
-from tidemark.functions.timeexpr import floor_div
-
 BUCKET = "_scan_bucket"
 ROWS_PER_BUCKET_CONF = "tidemark.scan.rowsPerBucket"
+MAX_RANGES = 4096
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
@@ -50,35 +48,57 @@ def _as_long(df: DataFrame, column: str) -> Column:
 
 
 def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = 1_000_000) -> Column | None:
-    """Equal-width buckets over ``column`` sized so an average bucket holds ``rows_per_bucket`` rows.
-
-    The width comes from the central 99.8% of the values (approximate
-    quantiles and a count, one pass; only three numbers reach the Spark driver),
-    so a few wild values such as timestamps in the wrong unit do not stretch
-    every bucket. Values outside that range simply fall into buckets of
-    their own; bucket ids stay monotone in ``column``. Returns None when the
-    whole input fits in one bucket: the scans then run as one level of
-    window functions per key. The session setting
+    """Ranges of ``column`` that hold about ``rows_per_bucket`` rows each, numbered in its order.
+
+    The range ends are quantiles, found as Spark's own range partitioning
+    finds them: from a random sample of the values (100 per range; only the
+    ends reach the Spark driver). The sample only places the ends, every row
+    falls into a bucket. Wild values such as timestamps in the wrong unit
+    therefore never stretch the other buckets. An input of more than MAX_RANGES
+    buckets has each range cut again into equal widths. Rows with the same value
+    always share a bucket.
+
+    Returns None when the whole input fits in one bucket: the scans then run
+    as one level of window functions per key. The session setting
     ``tidemark.scan.rowsPerBucket`` overrides ``rows_per_bucket`` for every
     scan of the session.
     """
-    configured = df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None)
-    if configured:
-        rows_per_bucket = int(configured)
+    rows_per_bucket = int(df.sparkSession.conf.get(ROWS_PER_BUCKET_CONF, None) or rows_per_bucket)
     value = _as_long(df, column)
     probe = df.select(value.alias("_v")).where(F.col("_v").isNotNull())
-    stats = probe.agg(F.percentile_approx("_v", [0.001, 0.999], 1000).alias("q"), F.count("_v").alias("n")).first()
-    n = stats["n"]
+    n = probe.count()
     if n <= rows_per_bucket:
         return None
-    lo, hi = stats["q"]
-    width = max(1, math.ceil((hi - lo + 1) * rows_per_bucket / (0.998 * n)))
-    return floor_div(value - F.lit(lo), width)
-
-
-def fixed_buckets(df: DataFrame, column: str, width: int) -> Column:
-    """Buckets of a fixed width (microseconds for timestamps)."""
-    return floor_div(_as_long(df, column), width)
+    wanted = math.ceil(n / rows_per_bucket)
+    ranges = min(wanted, MAX_RANGES)
+    share = min(1.0, 100 * ranges / n)
+    sample = probe.sample(share, seed=1) if share < 1 else probe
+    quantiles = sample.agg(F.percentile_approx("_v", [i / ranges for i in range(ranges + 1)], 10 * ranges)).first()[0]
+    ends = sorted(set(quantiles or [0]))
+    position = _count_at_or_below(value, ends)
+    pieces = math.ceil(wanted / ranges)
+    if pieces == 1:
+        return position
+    low, high = (F.get(_long_array(ends), position.cast("int") + i) for i in (-1, 0))
+    inside = F.floor((value - low).cast("double") * pieces / (high - low)).cast("long")
+    return position * pieces + F.coalesce(F.least(inside, F.lit(pieces - 1)), F.lit(0))
+
+
+def _long_array(values: Sequence[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def _count_at_or_below(value: Column, ends: Sequence[int], fanout: int = 16) -> Column:
+    """How many of the ascending ``ends`` are at most ``value``, looking at ``fanout`` of them per level."""
+    step = 1
+    while step * fanout < len(ends):
+        step *= fanout
+    found = F.lit(0)
+    while step:
+        level = F.slice(_long_array(ends[step - 1::step]), found * fanout + 1, fanout)
+        found = found * fanout + F.size(F.filter(level, lambda end: end <= value))
+        step //= fanout
+    return found.cast("long")
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

@@ -29,33 +29,32 @@ from tidemark.operators import scan
 SEGMENT = "_seg"
 
 
-def segments(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[Column], label: str,
-             columns: Sequence[str], boundary: Callable[[Callable[[str], Column]], Column],
-             rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Add ``_seg``: the ``label`` value of the first row of the row's segment.
-
-    Rows of a key are ordered by ``order`` (led by ``ts``); ``label`` is
-    unique within a key and rises in that order. ``boundary`` gets a function
-    mapping a column name to the previous row's value of it (from
+def segments(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[Column], columns: Sequence[str],
+             boundary: Callable[[Callable[[str], Column]], Column], rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Add ``_seg``: the time (epoch microseconds) at which the row's segment starts.
+
+    Rows of a key are ordered by ``order`` (led by ``ts``). ``boundary`` gets
+    a function mapping a column name to the previous row's value of it (from
     ``columns``) and returns a condition that is true where a new segment
-    starts; a key's first row always starts one.
+    starts; it must ask for a pause, so that no two segments of a key start
+    at the same time. A key's first row always starts one.
     """
     keys = list(keys)
     cols = list(dict.fromkeys([ts, *columns]))
     bucket = scan.order_buckets(df, ts, rows_per_bucket)
     lagged = scan.neighbors(df, keys, order, cols, bucket, lags=1)
     starts = F.col(f"lag1_{ts}").isNull() | F.coalesce(boundary(lambda c: F.col(f"lag1_{c}")), F.lit(False))
-    marked = lagged.withColumn("_start", F.when(starts, F.col(label)))
+    marked = lagged.withColumn("_start", F.when(starts, ts_micros(F.col(ts))))
     marked = marked.drop(*[f"lag1_{c}" for c in cols])
     seg = scan.running(marked, keys, order, [(SEGMENT, "max", F.col("_start"))], bucket)
     return seg.drop("_start")
 
 
-def gap_segments(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[Column], label: str,
-                 gap: str | int, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def gap_segments(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[Column], gap: str | int,
+                 rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Segments cut where a row comes more than ``gap`` after the previous row of its key."""
     gap_us = micros(gap)
-    return segments(df, keys, ts, order, label, [ts],
+    return segments(df, keys, ts, order, [ts],
                     lambda prev: ts_micros(F.col(ts)) - ts_micros(prev(ts)) > F.lit(gap_us), rows_per_bucket)
 
 
@@ -173,7 +172,7 @@ def period_firings(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, p
     """
     keys = list(keys)
     period_us = micros(period)
-    seg = gap_segments(df.select(*keys, ts, tiebreak), keys, ts, [F.col(ts), F.col(tiebreak)], tiebreak, period,
+    seg = gap_segments(df.select(*keys, ts, tiebreak), keys, ts, [F.col(ts), F.col(tiebreak)], period,
                        rows_per_bucket)
     compact = seg.select(*keys, SEGMENT, ts_micros(F.col(ts)).alias("_t"), F.col(tiebreak).cast("long").alias("_id"))
     fired = run_machines(compact, keys, ["_t", "_id"], ["_t", "_id"],

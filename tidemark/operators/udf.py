@@ -136,12 +136,13 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: str, value: str,
 
 def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
                      create: Callable[[], Any], add: Callable[[Any, dict], Any], merge: Callable[[Any, Any], Any],
-                     result: Callable[[Any], tuple], schema: str) -> DataFrame:
+                     result: Callable[[Any], tuple], schema: str, held: int = 100_000) -> DataFrame:
     """Tumbling-window aggregation with a user accumulator (create, add, merge, result).
 
     Each input partition folds its rows into one accumulator per (key,
     window) and ships it serialised; after the shuffle the few partial
-    accumulators of a window are merged and ``result`` turns the total into
+    accumulators of a window are merged (a partition ships what it has whenever
+    it holds ``held`` accumulators, so its memory stays bounded) and ``result`` turns the total into
     the output values. ``schema`` lists the output columns after the keys,
     ``window_start`` and ``window_end``.
     """
@@ -152,12 +153,19 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str | in
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
+
+        def shipped() -> pd.DataFrame:
+            out = [(*k, cloudpickle.dumps(a)) for k, a in accs.items()]
+            accs.clear()
+            return pd.DataFrame(out, columns=[*keys, "_w", "_acc"])
+
         for pdf in batches:
             for row in pdf.to_dict("records"):
                 k = (*[row[c] for c in keys], row["_w"])
                 accs[k] = add(accs[k] if k in accs else create(), row)
-        out = [(*k, cloudpickle.dumps(a)) for k, a in accs.items()]
-        yield pd.DataFrame(out, columns=[*keys, "_w", "_acc"])
+            if len(accs) >= held:
+                yield shipped()
+        yield shipped()
 
     partials = d.mapInPandas(partial, schema=f"{key_schema}, _w long, _acc binary")
     out_names = [f.strip().split()[0] for f in schema.split(",")]
@@ -245,8 +253,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[s
     if idle_reset is None:
         seg = df.withColumn(timers.SEGMENT, F.lit(0).cast("long"))
     else:
-        label = order[-1]
-        seg = timers.gap_segments(df, keys, ts, [F.col(c) for c in order], label, idle_reset)
+        seg = timers.gap_segments(df, keys, ts, [F.col(c) for c in order], idle_reset)
     return timers.run_machines(seg, keys, list(order), list(columns), machine, schema)
 
 
@@ -265,8 +272,6 @@ def co_process(left: DataFrame, right: DataFrame, keys: Sequence[str], ts: str,
     if idle_reset is None:
         seg = merged.withColumn(timers.SEGMENT, F.lit(0).cast("long"))
     else:
-        merged = merged.withColumn("_label", F.struct(ts, "side", order))
-        seg = timers.gap_segments(merged, list(keys), ts, [F.col(ts), F.col("side"), F.col(order)], "_label",
-                                  idle_reset)
+        seg = timers.gap_segments(merged, list(keys), ts, [F.col(ts), F.col("side"), F.col(order)], idle_reset)
     return timers.run_machines(seg, list(keys), ["_t", "side", order], ["side", "_t", order, *columns], machine,
                                schema)

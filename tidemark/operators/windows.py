@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import floor_div, floor_to, micros, plus, ts_micros
 from tidemark.operators import scan
 
 
-
 def window_start(ts: Column, size: str | int) -> Column:
     """Epoch-aligned start of the tumbling window holding ``ts``."""
     return floor_to(ts, size)
@@ -104,30 +103,25 @@ def early_window_counts(df: DataFrame, ts: str, size: str | int, tick: str | int
     For a window whose earliest row is at ``f``, ticks are the multiples of
     ``tick`` strictly after ``f`` and strictly before the window end; each
     gives ``cnt`` = rows with ``ts <= tick``. A final row at the window end
-    (``is_final``) carries the total. A window holds at most ``size / tick``
-    tick counts, so the per-window arrays stay small.
+    (``is_final``) carries the total. Rows are counted per tick first; the
+    running sum of those counts then holds until the next tick that has rows.
     """
     size_us, tick_us = micros(size), micros(tick)
     t = ts_micros(F.col(ts))
-    ws = floor_div(t, size_us) * F.lit(size_us)
+    start = floor_div(t, size_us) * F.lit(size_us)
     # A row counts from the first tick at or after it.
     due = -floor_div(-t, tick_us) * F.lit(tick_us)
-    per_tick = df.groupBy(ws.alias("_ws"), due.alias("_due")).agg(
+    per_tick = df.groupBy(start.alias("_ws"), due.alias("_due")).agg(
         F.count(F.lit(1)).alias("_c"), F.min(t).alias("_f"))
-    per_window = per_tick.groupBy("_ws").agg(
-        F.min("_f").alias("_f"), F.sum("_c").alias("_total"),
-        F.collect_list(F.struct("_due", "_c")).alias("_steps"))
-    first_tick = floor_div(F.col("_f"), tick_us) * F.lit(tick_us) + F.lit(tick_us)
-    last_tick = F.col("_ws") + F.lit(size_us - tick_us)
-    ticks = F.when(first_tick <= last_tick, F.sequence(first_tick, last_tick, F.lit(tick_us))) \
-        .otherwise(F.array().cast("array<bigint>"))
-    exploded = per_window.select("_ws", "_total", "_steps", F.explode(ticks).alias("_tick"))
-    cnt = F.aggregate(F.filter("_steps", lambda s: s["_due"] <= F.col("_tick")), F.lit(0).cast("long"),
-                      lambda acc, s: acc + s["_c"])
-    early = exploded.select("_ws", F.col("_tick"), cnt.alias("cnt"), F.lit(False).alias("is_final"))
-    final = per_window.select("_ws", (F.col("_ws") + F.lit(size_us)).alias("_tick"),
-                              F.col("_total").alias("cnt"), F.lit(True).alias("is_final"))
-    return early.unionByName(final).select(
-        F.timestamp_micros("_ws").alias("window_start"),
-        F.timestamp_micros(F.col("_ws") + F.lit(size_us)).alias("window_end"),
-        F.timestamp_micros("_tick").alias("tick"), "cnt", "is_final")
+    w = Window.partitionBy("_ws").orderBy("_due")
+    end = F.col("_ws") + F.lit(size_us)
+    running = per_tick.select(
+        "_ws", F.sum("_c").over(w).alias("cnt"),
+        # A window whose earliest row lies exactly on a tick reports from the next one.
+        F.when((F.row_number().over(w) == 1) & (F.col("_f") == F.col("_due")), F.col("_due") + F.lit(tick_us))
+        .otherwise(F.col("_due")).alias("_from"),
+        F.coalesce(F.lead("_due").over(w) - F.lit(tick_us), end).alias("_to"))
+    ticks = running.where(F.col("_from") <= F.col("_to")).select(
+        "_ws", "cnt", F.explode(F.sequence("_from", "_to", F.lit(tick_us))).alias("_tick"))
+    return ticks.select(F.timestamp_micros("_ws").alias("window_start"), F.timestamp_micros(end).alias("window_end"),
+                        F.timestamp_micros("_tick").alias("tick"), "cnt", (F.col("_tick") == end).alias("is_final"))

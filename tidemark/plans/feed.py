@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates, ranking, timers
-from tidemark.operators.transforms import partition_by_id
 from tidemark.session import output_dir
 from tidemark.sources.tables import read_table
 
@@ -94,13 +93,16 @@ def throttled_stats(spark: SparkSession, base_dir: str, period: str = "10 second
 
 
 def parity_partitioning(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Odd values to partition 0 and even values to partition 1, written as two physical partitions."""
+    """Odd values to partition 0 and even values to partition 1, each written to a folder of its own.
+
+    Every task writes its rows of both partitions, so the two folders fill in
+    parallel however large they are.
+    """
     out = out_dir or output_dir(spark, "parity_partitioning")
     rows = _values(spark, base_dir).select("seq", "value")
     pid = F.when(F.pmod(F.col("value"), F.lit(2)) == 1, F.lit(0)).otherwise(F.lit(1))
-    placed = partition_by_id(rows, 2, pid).withColumn("partition_id", F.spark_partition_id())
-    placed.write.parquet(f"{out}/rows")
-    return spark.read.parquet(f"{out}/rows").select("seq", "value", "partition_id")
+    rows.withColumn("partition_id", pid).write.partitionBy("partition_id").parquet(f"{out}/rows")
+    return spark.read.schema("seq bigint, value int, partition_id int").parquet(f"{out}/rows")
 
 
 PARITY_PARTITIONING_SQL = """

@@ -2,17 +2,16 @@
 
 Deadline logic looks at the next event of the same order only (a create is
 answered, restarted or timed out by what follows it), so it is a lead over
-the order's events, computed with a bucketed scan that stays parallel even
-if one order id were to carry a large share of the rows.
+the few events of the order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import floor_div, micros, ts_micros
-from tidemark.operators import joins, scan
+from tidemark.operators import joins
 from tidemark.session import output_dir
 from tidemark.sources.tables import read_table
 
@@ -22,9 +21,8 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _with_next(events: DataFrame) -> DataFrame:
-    bucket = scan.order_buckets(events, "ts")
-    return scan.neighbors(events, ["order_id"], [F.col("ts"), F.col("event_id")],
-                          ["event_id", "event_type", "ts"], bucket, leads=1)
+    w = Window.partitionBy("order_id").orderBy("ts", "event_id")
+    return events.select("*", *[F.lead(c).over(w).alias(f"lead1_{c}") for c in ("event_id", "event_type", "ts")])
 
 
 def order_pay_within(spark: SparkSession, base_dir: str, within: str = "5 seconds",

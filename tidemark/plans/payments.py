@@ -126,9 +126,7 @@ def reconcile(app: DataFrame, wallet: DataFrame, within: str | int = "5 seconds"
     rows = union_all(
         app.select("order_id", F.lit(0).alias("_side"), F.col("payment_id").alias("_id"), "ts"),
         wallet.select("order_id", F.lit(1).alias("_side"), F.col("receipt_id").alias("_id"), "ts"))
-    rows = rows.withColumn("_label", F.struct("ts", "_side", "_id"))
-    seg = timers.gap_segments(rows, ["order_id"], "ts", [F.col("ts"), F.col("_side"), F.col("_id")], "_label",
-                              within)
+    seg = timers.gap_segments(rows, ["order_id"], "ts", [F.col("ts"), F.col("_side"), F.col("_id")], within)
     compact = seg.select("order_id", timers.SEGMENT, ts_micros(F.col("ts")).alias("_t"), "_side", "_id")
     out = timers.run_machines(compact, ["order_id"], ["_t", "_side", "_id"], ["_t", "_side", "_id"],
                               lambda key: ReconcileMachine(key, window_us), RECONCILE_SCHEMA)

@@ -60,7 +60,7 @@ def rise_alerts(readings: DataFrame, hold: str | int = "1 second", forget_after_
     kept = readings.where(F.col("temperature").isNotNull() & ~F.isnan("temperature")) \
         .select("sensor_id", "reading_id", "ts", "temperature")
     seg = timers.segments(
-        kept, ["sensor_id"], "ts", [F.col("ts"), F.col("reading_id")], "reading_id", ["ts", "temperature"],
+        kept, ["sensor_id"], "ts", [F.col("ts"), F.col("reading_id")], ["ts", "temperature"],
         lambda prev: (ts_micros(F.col("ts")) - ts_micros(prev("ts")) > F.lit(hold_us))
         & (F.col("temperature") <= prev("temperature")))
     compact = seg.select("sensor_id", timers.SEGMENT, ts_micros(F.col("ts")).alias("_t"),
