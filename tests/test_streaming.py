@@ -8,9 +8,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir, duck, duck_rows, spark_rows
-from tidemark.plans import lateness
+from tidemark.plans import clicks as click_jobs
+from tidemark.plans import feed, lateness, logins, sensors
 from tidemark.sources.tables import read_table
-from tidemark.streaming import behavior, clicks, words
+from tidemark.streaming import alerts, behavior, clicks, words
 
 
 def _feed(df, order, dest, chunks, total, fmt="parquet", keep=None):
@@ -85,3 +86,106 @@ def test_stream_sessions_keep_clicks_exactly_one_gap_apart(spark):
     sessions = sorted((r.username, r.session_start, r.session_end, r.cnt) for r in got.collect())
     assert ("u", t0, t0 + timedelta(seconds=15), 3) in sessions
     assert ("u", t0 + timedelta(seconds=30), t0 + timedelta(seconds=35), 1) in sessions
+
+
+DELAY_US = 5_000_000
+
+
+def _late(base, table, order, where="true"):
+    """Ids of rows at least 5 s behind an earlier one, and the time 5 s before the latest row."""
+    rows = duck_rows(duck(base), f"""
+        SELECT {order}, epoch_us(ts), max(epoch_us(ts)) OVER (ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        FROM {table} WHERE {where}""")
+    return {i for i, t, m in rows if m is not None and t <= m - DELAY_US}, max(t for _, t, _ in rows) - DELAY_US
+
+
+def _without(spark, base, table, order, left_out):
+    """A folder with the table but for the given rows."""
+    root = tempfile.mkdtemp(prefix="tidemark-kept-")
+    read_table(spark, base, table).where(~F.col(order).isin(sorted(left_out))).write.parquet(f"{root}/{table}.parquet")
+    return root
+
+
+def test_streamed_temperature_alerts_follow_the_batch_rule(spark):
+    base = data_dir("odd")
+    rows = spark_rows(_two_legs(read_table(spark, base, "sensor_readings"), "reading_id",
+                                lambda src, out, ck: alerts.temperature_rise_alert_stream(spark, src, out, ck, max_files_per_trigger=1)))
+    left_out = [r[2] for r in rows if r[0] == "late"]
+    may_be_late, passed = _late(base, "sensor_readings", "reading_id")
+    assert left_out and len(left_out) == len(set(left_out)) and set(left_out) <= may_be_late
+    batch = spark_rows(sensors.temperature_rise_alert(spark, _without(spark, base, "sensor_readings", "reading_id", left_out)))
+    got = [(s, t, i) for kind, s, i, t in rows if kind == "alert"]
+    assert set(got) <= set(batch) and len(got) == len(set(got))
+    assert {r for r in batch if r[1] < passed} <= set(got) and got
+
+
+def test_streamed_throttled_statistics_follow_the_batch_rule(spark):
+    base = data_dir("odd")
+    rows = spark_rows(_two_legs(read_table(spark, base, "int_feed"), "seq",
+                                lambda src, out, ck: alerts.throttled_stats_stream(spark, src, out, ck, max_files_per_trigger=1)))
+    left_out = [r[2] for r in rows if r[0] == "late"]
+    may_be_late, passed = _late(base, "int_feed", "seq")
+    assert len(left_out) == len(set(left_out)) and set(left_out) <= may_be_late
+    batch = spark_rows(feed.throttled_stats(spark, _without(spark, base, "int_feed", "seq", left_out)))
+    got = [(r[1], *r[3:]) for r in rows if r[0] == "report"]
+    assert set(got) <= set(batch) and len(got) == len(set(got))
+    assert {r for r in batch if r[1] < passed} <= set(got) and got
+
+
+def test_streamed_failed_logins_follow_the_batch_rule(spark):
+    base = data_dir("odd")
+    got = spark_rows(_two_legs(read_table(spark, base, "login_events"), "login_id",
+                               lambda src, out, ck: alerts.login_three_fails_stream(spark, src, out, ck, max_files_per_trigger=1)))
+    late, passed = _late(base, "login_events", "login_id")
+    batch = duck_rows(duck(base), logins.LOGIN_THREE_FAILS_SQL)
+    assert {r for r in batch if not late & set(r[1:4]) and r[6] < passed} <= set(got)
+    assert len(got) == len(set(got))
+    fails = {r[0] for r in duck_rows(duck(base), "SELECT login_id FROM login_events WHERE status = 'fail'")}
+    assert all(set(r[1:4]) <= fails for r in got)
+
+
+def test_streamed_window_counts_are_revised(spark):
+    base = data_dir("odd")
+    outs = []
+
+    def run(src, out, ck):
+        outs.append(out)
+        return clicks.allowed_lateness_counts_stream(spark, src, out, ck, max_files_per_trigger=1)
+
+    got = spark_rows(_two_legs(read_table(spark, base, "click_events"), "click_id", run))
+    marked = """SELECT *, epoch_us(ts) // 5000000 * 5000000 AS ws, max(epoch_us(ts)) OVER (
+        ORDER BY click_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM click_events"""
+    latest = duck_rows(duck(base), "SELECT max(epoch_us(ts)) FROM click_events")[0][0]
+    assert_same_rows(got, duck_rows(duck(base), f"""
+        SELECT url, ws, ws + 5000000, count(*) FROM ({marked}) WHERE url IS NOT NULL AND coalesce(ws + 15000000 > m, true)
+        AND ws + 5000000 <= {latest - DELAY_US} GROUP BY url, ws"""))
+    late = spark.read.parquet(f"{outs[0]}/late").select("click_id")
+    assert_same_rows(spark_rows(late), duck_rows(duck(base), f"SELECT click_id FROM ({marked}) WHERE url IS NOT NULL AND ws + 15000000 <= m"))
+
+
+def test_streamed_upserts_keep_the_newest_url(spark):
+    base = data_dir("odd")
+    url = f"jdbc:derby:memory:test_{os.getpid()};create=true"
+    clicks_ = read_table(spark, base, "click_events")
+    run = lambda src, out, ck: clicks.click_last_url_upsert_stream(spark, src, url, ck, max_files_per_trigger=2)
+    _two_legs(clicks_, "click_id", run)
+    expected = duck_rows(duck(base), click_jobs.CLICK_LAST_URL_UPSERT_SQL)
+    again = _two_legs(clicks_.limit(50), "click_id", run)  # old clicks delivered again change nothing
+    assert_same_rows(spark_rows(again), expected)
+
+
+def test_streamed_control_filter_follows_the_batch_rule(spark):
+    base = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    for leg in (range(0, 2), range(2, 4)):
+        _feed(read_table(spark, base, "click_events"), "click_id", f"{root}/clicks", leg, 4)
+        _feed(read_table(spark, base, "user_filters"), "filter_id", f"{root}/control", leg, 4)
+        got = spark_rows(clicks.control_filtered_clicks_stream(spark, f"{root}/clicks", f"{root}/control", f"{root}/out",
+                                                               f"{root}/ck", max_files_per_trigger=1))
+    late, clicks_passed = _late(base, "click_events", "click_id")
+    late_control, control_passed = _late(base, "user_filters", "filter_id")
+    batch = duck_rows(duck(base), click_jobs.CONTROL_FILTERED_CLICKS_SQL)
+    assert got and len(got) == len(set(got))
+    if not late_control:
+        assert set(got) <= set(batch)
+        assert {r for r in batch if r[0] not in late and r[3] < min(clicks_passed, control_passed)} <= set(got)

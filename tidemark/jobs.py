@@ -63,6 +63,12 @@ JOBS: dict[str, Job] = {
     "login_attack_summary": logins.login_attack_summary,
     "top_urls_hourly": clicks.top_urls_hourly,
     "sensor_temperature_hourly": sensors.sensor_temperature_hourly,
+    "hot_items_changelog": behavior.hot_items_changelog,
+    "category_funnel_daily": behavior.category_funnel_daily,
+    "page_transitions": clicks.page_transitions,
+    "login_breach_report": logins.login_breach_report,
+    "order_transition_audit": orders.order_transition_audit,
+    "order_payment_audit": orders.order_payment_audit,
     "payment_inner_join": payments.payment_inner_join,
     "payment_window_join": payments.payment_window_join,
     "union_payment_feeds": payments.union_payment_feeds,

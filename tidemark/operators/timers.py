@@ -82,6 +82,10 @@ class Machine:
         """The pending timer in epoch microseconds, or None."""
         return None
 
+    def at_rest(self) -> bool:
+        """Whether nothing needs to be remembered of the key; by default when no timer is pending."""
+        return self.deadline() is None
+
     def on_timer(self, now_us: int) -> list[tuple]:
         """Fire the pending timer; by default what the end of input would fire."""
         return self.finish()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import plus, ts_micros
-from tidemark.operators import aggregates, joins, ranking, windows
+from tidemark.functions.timeexpr import micros, plus, ts_micros
+from tidemark.operators import aggregates, joins, ranking, scan, windows
 from tidemark.operators.transforms import rebalance
 from tidemark.session import output_dir
 from tidemark.sources import jdbc
@@ -315,3 +315,28 @@ SELECT make_timestamp(h * 3600000000) AS window_start, make_timestamp((h + 1) *
        CAST(rk AS INTEGER) AS rank, url, CAST(cnt AS BIGINT) AS cnt
 FROM r WHERE rk <= 3
 """
+
+
+def page_transitions(spark: SparkSession, base_dir: str, gap: str = "5 seconds") -> DataFrame:
+    """How often users go from one URL straight to the next within a session, and each next URL's share.
+
+    Two neighbouring clicks of a user at most ``gap`` apart are one transition.
+    """
+    clicks = _clicks(spark, base_dir).where(F.col("username").isNotNull() & F.col("url").isNotNull()) \
+        .select("username", "url", "ts", "click_id")
+    steps = scan.neighbors(clicks, ["username"], [F.col("ts"), F.col("click_id")], ["url", "ts"],
+                           scan.order_buckets(clicks, "ts"), lags=1)
+    near = ts_micros(F.col("ts")) - ts_micros(F.col("lag1_ts")) <= F.lit(micros(gap))
+    counts = steps.where(near).groupBy(F.col("lag1_url").alias("from_url"), F.col("url").alias("to_url")) \
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.withColumn("share", F.col("cnt") / F.sum("cnt").over(Window.partitionBy("from_url")))
+
+
+PAGE_TRANSITIONS_SQL = """
+WITH s AS (
+  SELECT url, ts, lag(url) OVER w AS from_url, lag(ts) OVER w AS before
+  FROM click_events WHERE username IS NOT NULL AND url IS NOT NULL
+  WINDOW w AS (PARTITION BY username ORDER BY ts, click_id)),
+t AS (SELECT from_url, url AS to_url, count(*) AS cnt FROM s WHERE epoch_us(ts) - epoch_us(before) <= 5000000 GROUP BY ALL)
+SELECT from_url, to_url, cnt, cnt / sum(cnt) OVER (PARTITION BY from_url) AS share FROM t
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import patterns
+from tidemark.operators import patterns, scan
 from tidemark.sources.tables import read_table
 
 FAIL = "fail"
@@ -106,3 +106,35 @@ SELECT user_id, CAST(count(*) FILTER (WHERE f) AS BIGINT) AS failures,
        min(ts) FILTER (WHERE f) AS first_failure, max(ts) FILTER (WHERE f) AS last_failure
 FROM o GROUP BY user_id HAVING count(*) FILTER (WHERE f) > 0
 """
+
+
+def login_breach_report(spark: SparkSession, base_dir: str, fails: int = 3) -> DataFrame:
+    """Logins that succeeded straight after at least ``fails`` failures in a row: a guessed password.
+
+    Each row has the success, the length of the unbroken run of failures
+    before it, and the time of the run's first failure. A run is found by its
+    first failure, carried forward with the number of failures before it.
+    """
+    logins = _logins(spark, base_dir).withColumn("_fail", F.coalesce(F.col("status") == FAIL, F.lit(False)))
+    bucket = scan.order_buckets(logins, "ts")
+    order = [F.col("ts"), F.col("login_id")]
+    rows = scan.neighbors(logins, ["user_id"], order, ["_fail"], bucket, lags=1)
+    rows = scan.running(rows, ["user_id"], order, [("_before", "count", F.when(F.col("_fail"), 1))], bucket, inclusive=False)
+    first = F.col("_fail") & ~F.coalesce(F.col("lag1__fail"), F.lit(False))
+    rows = rows.withColumn("_first", F.when(first, F.struct("ts", "login_id", "_before")))
+    rows = scan.running(rows, ["user_id"], order, [("_run", "max", F.col("_first"))], bucket)
+    length = F.col("_before") - F.col("_run._before")
+    return rows.where((F.col("status") == "success") & F.col("lag1__fail") & (length >= fails)).select(
+        "user_id", "login_id", length.alias("fails"), F.col("_run.ts").alias("first_fail_ts"), F.col("ts").alias("breach_ts"))
+
+
+LOGIN_BREACH_REPORT_SQL = """
+WITH o AS (
+  SELECT user_id, login_id, status, ts,
+         count(*) FILTER (WHERE status IS DISTINCT FROM 'fail') OVER (
+           PARTITION BY user_id ORDER BY ts, login_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS run
+  FROM login_events),
+f AS (SELECT user_id, run, count(*) AS fails, min(ts) AS first_fail_ts FROM o WHERE status = 'fail' GROUP BY ALL)
+SELECT user_id, login_id, fails, first_fail_ts, ts AS breach_ts
+FROM o JOIN f USING (user_id, run) WHERE status = 'success' AND fails >= 3
+"""

@@ -7,11 +7,13 @@ the few events of the order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import floor_div, micros, ts_micros
-from tidemark.operators import joins
+from tidemark.operators import joins, patterns
 from tidemark.session import output_dir
 from tidemark.sources.tables import read_table
 
@@ -177,3 +179,56 @@ SELECT DATE '1970-01-01' + CAST(floor(epoch_us(c) / 86400000000) AS INTEGER) AS
        count(p) / count(*) AS paid_share
 FROM o WHERE c IS NOT NULL GROUP BY 1
 """
+
+
+#: How an order may move: (state, event, next state).
+ORDER_TRANSITIONS = (("new", "create", "created"), ("created", "pay", "paid"), ("created", "cancel", "cancelled"),
+                     ("paid", "ship", "shipped"))
+
+
+def order_transition_audit(spark: SparkSession, base_dir: str,
+                           transitions: Sequence[tuple[str, str, str]] = ORDER_TRANSITIONS,
+                           initial: str = "new") -> DataFrame:
+    """Every order event that the transition table does not allow, with the state the order was in."""
+    moves = patterns.replay_transitions(_orders(spark, base_dir), ["order_id"], "ts", "event_id", "event_type",
+                                        transitions, initial)
+    return moves.where(F.col("next_state").isNull()).select("event_id", "order_id", "state", "event_type", "ts")
+
+
+def order_payment_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's events against both payment feeds: paid without money, or money without a paid order.
+
+    ``finding`` is the first that holds: ``no_order``, ``no_payment``,
+    ``not_marked_paid`` or ``ok``. The three tables are stacked and counted in
+    one aggregation.
+    """
+    events = _orders(spark, base_dir).select("order_id", F.lit("order").alias("feed"), "event_type")
+    app, wallet = (read_table(spark, base_dir, table).select("order_id", F.lit(feed).alias("feed"),
+                                                             F.lit(None).cast("string").alias("event_type"))
+                   for table, feed in (("app_payments", "app"), ("wallet_receipts", "wallet")))
+    rows = lambda condition: F.count(F.when(condition, 1))
+    feed, kind = F.col("feed"), F.col("event_type")
+    counts = events.unionByName(app).unionByName(wallet).groupBy("order_id").agg(
+        rows(kind == "pay").alias("pays"), rows(kind == "ship").alias("ships"), rows(feed == "app").alias("app_rows"),
+        rows(feed == "wallet").alias("wallet_rows"), rows(feed == "order").alias("_events"))
+    money = F.col("app_rows") + F.col("wallet_rows") > 0
+    finding = (F.when(F.col("_events") == 0, "no_order")
+               .when((F.col("pays") + F.col("ships") > 0) & ~money, "no_payment")
+               .when((F.col("pays") == 0) & money, "not_marked_paid").otherwise("ok"))
+    return counts.withColumn("finding", finding).drop("_events")
+
+
+ORDER_PAYMENT_AUDIT_SQL = """
+WITH o AS (SELECT order_id, count(*) FILTER (WHERE event_type = 'pay') AS pays,
+                  count(*) FILTER (WHERE event_type = 'ship') AS ships FROM order_events GROUP BY order_id),
+a AS (SELECT order_id, count(*) AS n FROM app_payments GROUP BY order_id),
+w AS (SELECT order_id, count(*) AS n FROM wallet_receipts GROUP BY order_id),
+k AS (SELECT order_id FROM o UNION SELECT order_id FROM a UNION SELECT order_id FROM w)
+SELECT k.order_id, coalesce(pays, 0) AS pays, coalesce(ships, 0) AS ships, coalesce(a.n, 0) AS app_rows,
+       coalesce(w.n, 0) AS wallet_rows,
+       CASE WHEN o.pays IS NULL THEN 'no_order'
+            WHEN pays + ships > 0 AND a.n IS NULL AND w.n IS NULL THEN 'no_payment'
+            WHEN pays = 0 AND (a.n IS NOT NULL OR w.n IS NOT NULL) THEN 'not_marked_paid' ELSE 'ok' END AS finding
+FROM k LEFT JOIN o ON k.order_id IS NOT DISTINCT FROM o.order_id LEFT JOIN a ON k.order_id IS NOT DISTINCT FROM a.order_id
+       LEFT JOIN w ON k.order_id IS NOT DISTINCT FROM w.order_id
+"""

@@ -15,8 +15,8 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sensor_readings")
 
 
-class _RiseMachine(timers.Machine):
-    """The rise-alert machine over one segment of a sensor's readings."""
+class RiseMachine(timers.Machine):
+    """The rise alerts of a sensor's readings (time in microseconds, id, temperature), in tables and streams."""
 
     def __init__(self, key: tuple, hold_us: int, forget: bool = True):
         super().__init__(key)
@@ -29,10 +29,7 @@ class _RiseMachine(timers.Machine):
         t, rid, v = row
         out = []
         if self.pending is not None and self.pending[0] < t:
-            out.append((self.key[0], *self.pending))
-            self.pending = None
-            if self.forget:
-                self.prev = None
+            out = self.finish()
         if self.prev is not None:
             if v > self.prev and self.pending is None:
                 self.pending = (t + self.hold_us, rid)
@@ -42,7 +39,15 @@ class _RiseMachine(timers.Machine):
         return out
 
     def finish(self) -> list[tuple]:
-        return [(self.key[0], *self.pending)] if self.pending is not None else []
+        if self.pending is None:
+            return []
+        alert, self.pending = (self.key[0], *self.pending), None
+        if self.forget:
+            self.prev = None
+        return [alert]
+
+    def deadline(self) -> int | None:
+        return None if self.pending is None else self.pending[0]
 
 
 def rise_alerts(readings: DataFrame, hold: str | int = "1 second", forget_after_alert: bool = True) -> DataFrame:
@@ -66,7 +71,7 @@ def rise_alerts(readings: DataFrame, hold: str | int = "1 second", forget_after_
     compact = seg.select("sensor_id", timers.SEGMENT, ts_micros(F.col("ts")).alias("_t"),
                          F.col("reading_id").alias("_id"), F.col("temperature").alias("_v"))
     out = timers.run_machines(compact, ["sensor_id"], ["_t", "_id"], ["_t", "_id", "_v"],
-                              lambda key: _RiseMachine(key, hold_us, forget_after_alert),
+                              lambda key: RiseMachine(key, hold_us, forget_after_alert),
                               "sensor_id string, alert_ts long, armed_id long")
     return out.select("sensor_id", F.timestamp_micros("alert_ts").alias("alert_ts"), "armed_id")
 

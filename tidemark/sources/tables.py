@@ -8,6 +8,8 @@ seconds as delivered.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
@@ -36,11 +38,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files under ``path``, or no rows while the folder does not exist; any other error is raised."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        return spark.read.schema(schema).parquet(path)
+def read_if_written(spark: SparkSession, path: str, schema: str, parts: Sequence[str] | None = None) -> DataFrame:
+    """The Parquet files under ``path``, or no rows while the folder does not exist; any other error is raised.
+
+    With ``parts`` only these folders below ``path`` are listed and read.
+    """
+    def written(folder: str) -> bool:
+        found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+    folders = [f for f in ([path] if parts is None else [f"{path}/{part}" for part in parts]) if written(f)]
+    if folders:
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
     return spark.createDataFrame([], schema)
 
 

@@ -14,15 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeexpr import floor_div
+from tidemark.functions.timeexpr import plus
 from tidemark.plans.behavior import PAGE_VIEW
 from tidemark.sources import lines as line_io
 from tidemark.sources import topic
-from tidemark.sources.tables import stream_table
+from tidemark.sources.tables import read_if_written, stream_table
 from tidemark.streaming import sinks
 
 MESSAGE_ID = ["topic_partition", "topic_offset"]
-DAY_US = 86_400_000_000
 KEEP = ("topic_partition", "topic_offset", "record_ts")
 
 
@@ -40,7 +39,7 @@ def _quarantine(parsed: DataFrame, out: str, checkpoint: str, trigger: str):
         sinks.append_new_messages(batch, f"{out}/quarantine", batch_id)
 
     writer = bad.writeStream.option("checkpointLocation", f"{checkpoint}/quarantine") \
-        .foreachBatch(sinks.foreach_batch(land))
+        .foreachBatch(sinks.computed_once(land))
     return sinks.with_trigger(writer, trigger).start()
 
 
@@ -74,7 +73,7 @@ def hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint: str,
                                         "rank", "item_id", "cnt"), f"{out}/ranking", batch_id)
 
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/ranking") \
-        .foreachBatch(sinks.foreach_batch(rank))
+        .foreachBatch(rank)
     queries = [sinks.with_trigger(writer, trigger).start(), _quarantine(parsed, out, checkpoint, trigger)]
     sinks.run(queries, timeout_s)
     return sinks.read_batches(spark, f"{out}/ranking", RANKING_SCHEMA).drop("batch_id")
@@ -89,39 +88,42 @@ def live_hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint:
                          n: int = 3, timeout_s: float | None = None) -> DataFrame:
     """Keep each sliding window's current top ``n`` items (all behaviours) as an upserted table.
 
-    Counts run in update mode; every micro-batch appends the changed counts
-    to ``<out>/counts`` and re-ranks just the windows they touch, appending
-    the new ranking rows to ``<out>/ranking``. The current ranking of a
-    window is its latest version; windows with fewer than ``n`` items get
-    none. Returns the current ranking.
+    Counts run in update mode. As counts only grow, a window's new ranking
+    follows from its last one and the counts that changed, so each micro-batch
+    carries no more than the rankings of windows that may still change. New
+    rankings are appended to ``<out>/ranking``; the current one of a window is
+    its latest version, and windows with fewer than ``n`` items get none.
+    Returns the current ranking.
     """
     raw = _messages(spark, source, servers, topic_name, max_files_per_trigger)
     rows = (line_io.behavior_rows(line_io.parse_behavior(raw, keep=KEEP), keep=KEEP)
             .withWatermark("ts", "0 seconds").dropDuplicatesWithinWatermark(MESSAGE_ID))
     counts = rows.groupBy(F.window("ts", size, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("cnt"))
-    counts_schema = "window_start timestamp, item_id string, cnt bigint"
+    columns = ["window_start", "item_id", "cnt"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(F.col("w.start").alias("window_start"), "item_id", "cnt") \
-            .withColumn("window_day", floor_div(F.unix_micros("window_start"), DAY_US))
-        # Counts are stored by window day, so re-ranking lists only the days this batch touched
-        # (a few day numbers reach the Spark driver) and reads only the windows it touched.
-        changed.write.mode("overwrite").partitionBy("window_day").parquet(sinks.batch_path(f"{out}/counts", batch_id))
-        days = [r[0] for r in changed.select("window_day").distinct().collect()]
-        history = sinks.read_batches(spark, f"{out}/counts", f"{counts_schema}, window_day bigint") \
-            .where(F.col("window_day").isin(days) & (F.col("batch_id") <= batch_id)) \
-            .join(changed.select("window_start").distinct(), "window_start", "left_semi").drop("window_day")
-        current = sinks.latest_per_key(history, ["window_start", "item_id"])
-        full = current.groupBy("window_start").count().where(F.col("count") >= n).select("window_start")
-        w = Window.partitionBy("window_start").orderBy(F.col("cnt").desc(), F.col("item_id").asc())
-        ranked = (current.join(full, "window_start", "left_semi")
-                  .withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n))
-        sinks.write_batch(ranked.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size}"))
-                                        .alias("window_end"), "rank", "item_id", "cnt"),
-                          f"{out}/ranking", batch_id)
+        known = sinks.carried(spark, f"{out}/_open", batch_id, "window_start timestamp, item_id string, cnt bigint")
+        newest = sinks.largest(known, "window_start")
+        changed = batch.select(F.col("w.start").alias("window_start"), "item_id", "cnt", F.lit(1).alias("_new"))
+        merged = known.withColumn("_new", F.lit(0)).unionByName(changed).groupBy("window_start", "item_id") \
+            .agg(F.max("cnt").alias("cnt"), F.max("_new").alias("_new"))
+        w = Window.partitionBy("window_start")
+        ranked = merged.withColumn("rank", F.row_number().over(w.orderBy(F.col("cnt").desc(), "item_id")).cast("int")) \
+            .where(F.col("rank") <= n).persist()
+        try:
+            shown = ranked.withColumn("_items", F.count(F.lit(1)).over(w)).withColumn("_new", F.max("_new").over(w)) \
+                .where((F.col("_items") == n) & (F.col("_new") == 1))
+            sinks.write_batch(shown.select("window_start", plus(F.col("window_start"), size).alias("window_end"), "rank",
+                                           "item_id", "cnt"), f"{out}/ranking", batch_id)
+            # The watermark has passed the start of the newest window seen before this batch:
+            # windows that ended by then take no more rows.
+            still_open = F.lit(True) if newest is None else plus(F.col("window_start"), size) > F.lit(newest)
+            sinks.write_batch(ranked.where(still_open).select(*columns), f"{out}/_open", batch_id)
+        finally:
+            ranked.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/live") \
-        .foreachBatch(sinks.foreach_batch(upsert))
+        .foreachBatch(sinks.computed_once(upsert))
     sinks.run([sinks.with_trigger(writer, trigger).start()], timeout_s)
     return current_ranking(spark, out)
 
@@ -203,8 +205,8 @@ def behavior_ingest_stream(spark: SparkSession, source: str, out: str, checkpoin
         sinks.append_new_messages(batch, f"{out}/behavior", batch_id)
 
     writer = good.writeStream.option("checkpointLocation", f"{checkpoint}/behavior") \
-        .foreachBatch(sinks.foreach_batch(land))
+        .foreachBatch(sinks.computed_once(land))
     queries = [sinks.with_trigger(writer, trigger).start(), _quarantine(parsed, out, checkpoint, trigger)]
     sinks.run(queries, timeout_s)
-    landed = sinks.read_batches_layout(spark, f"{out}/behavior", f"{INGEST_SCHEMA}, offset_block bigint, batch_id bigint")
+    landed = read_if_written(spark, f"{out}/behavior", f"{INGEST_SCHEMA}, offset_block bigint, batch_id bigint")
     return landed.select(*[c.split()[0] for c in INGEST_SCHEMA.split(", ")])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,11 +67,30 @@ def latest_per_key(versions: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def foreach_batch(func: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch function so empty batches are skipped."""
+def carried(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """What the previous micro-batch wrote to ``root``; no rows for the first one.
+
+    A job that writes its open state here with every batch reads one folder
+    per batch, however many came before, and finds the same state again when a
+    batch is repeated. Folders older than the last two may be deleted at any time.
+    """
+    return read_if_written(spark, batch_path(root, batch_id - 1), schema)
+
+
+def largest(times: DataFrame, column: str) -> datetime | None:
+    """The largest timestamp of a column, or None without any."""
+    found = times.agg(F.max(column)).first()[0]
+    return None if found is None else found.astimezone(timezone.utc)
+
+
+def computed_once(func: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a batch function that uses its micro-batch more than once, so that it is computed only once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
+        batch.persist()
+        try:
             func(batch, batch_id)
+        finally:
+            batch.unpersist()
     return handle
 
 
@@ -78,30 +98,18 @@ def append_new_messages(batch: DataFrame, root: str, batch_id: int, partition: s
                         offset: str = "topic_offset", block_size: int = 1_000_000) -> None:
     """Append the batch's messages that ``root`` does not hold yet, each (partition, offset) once.
 
-    ``root`` is laid out as ``batch_id=/<partition>=/offset_block=`` folders.
-    Only the offset blocks the batch touches are read to find messages that
-    landed before (a handful of block ids reach the Spark driver to prune the
-    listing), and earlier attempts of this batch id are ignored, so a
-    replayed batch rewrites its own folder and lands nothing twice. Exact
-    whatever order replays arrive in.
+    ``root`` is laid out as ``<partition>=/offset_block=/batch_id=`` folders.
+    Only the offset blocks that the batch touches are listed and read to find
+    messages that landed before (a handful of block ids reach the Spark
+    driver), so a batch costs the same however many came before it. Earlier
+    attempts of this batch id are ignored and overwritten: a replayed batch
+    lands nothing twice. Exact whatever order replays arrive in.
     """
-    spark = batch.sparkSession
     keyed = batch.dropDuplicates([partition, offset]).withColumn(
         "offset_block", F.floor(F.col(offset) / F.lit(block_size)).cast("long"))
-    blocks = [(r[0], r[1]) for r in keyed.select(partition, "offset_block").distinct().collect()]
-    fresh = keyed
-    if blocks:
-        schema = f"{partition} {batch.schema[partition].dataType.simpleString()}, " \
-                 f"{offset} {batch.schema[offset].dataType.simpleString()}, offset_block bigint, batch_id bigint"
-        landed = read_batches_layout(spark, root, schema)
-        touched = F.lit(False)
-        for p, b in blocks:
-            touched = touched | ((F.col(partition) == F.lit(p)) & (F.col("offset_block") == F.lit(b)))
-        before = landed.where(touched & (F.col("batch_id") < batch_id)).select(partition, offset)
-        fresh = keyed.join(before, [partition, offset], "left_anti")
-    fresh.write.mode("overwrite").partitionBy(partition, "offset_block").parquet(batch_path(root, batch_id))
-
-
-def read_batches_layout(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Read a ``batch_id=`` partitioned folder with the given columns (empty when nothing landed yet)."""
-    return read_if_written(spark, root, schema)
+    blocks = [f"{partition}={r[0]}/offset_block={r[1]}" for r in keyed.select(partition, "offset_block").distinct().collect()]
+    schema = f"{offset} bigint, {partition} {batch.schema[partition].dataType.simpleString()}, batch_id bigint"
+    landed = read_if_written(batch.sparkSession, root, schema, blocks).where(F.col("batch_id") < batch_id)
+    fresh = keyed.join(landed.select(partition, offset), [partition, offset], "left_anti")
+    fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(partition, "offset_block", "batch_id").parquet(root)

@@ -16,17 +16,35 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.operators.timers import Machine
 
 
+CLOCK = "_clock"
+
+
+def keep_late_rows(df: DataFrame, ts: str, delay: str) -> DataFrame:
+    """Sets the watermark by ``ts`` without losing late rows, for :func:`run_keyed` with ``left_out``.
+
+    Spark drops rows whose watermarked column is late. Each row is therefore
+    sent twice: once with its time in that column, to move the watermark, and
+    once with null there, which is never late.
+    """
+    times = F.array(F.lit(None).cast("timestamp"), F.col(ts))
+    return df.withColumn(CLOCK, F.explode(times)).withWatermark(CLOCK, delay)
+
+
 def run_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
-              machine: Callable[[tuple], Machine], schema: str) -> DataFrame:
+              machine: Callable[[tuple], Machine], schema: str,
+              left_out: Callable[[tuple, tuple], tuple] | None = None) -> DataFrame:
     """Run a :class:`~tidemark.operators.timers.Machine` per key over a watermarked stream.
 
     A key's rows reach it sorted by ``order``, whose first column is the event time in epoch
     microseconds; rows later than the watermark delay are left out, as in any watermarked operator.
+    For a stream prepared by :func:`keep_late_rows`, ``left_out`` makes an output row of each of them
+    from the key and the row's ``columns``.
 
     ``columns`` are the fields handed to ``step`` (times in epoch
     microseconds). Output rows follow ``schema``; append mode.
@@ -34,27 +52,33 @@ def run_keyed(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns:
     names = [f.strip().split()[0] for f in schema.split(",")]
 
     def handle(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        m, waiting = machine(key), []
+        m, waiting, reached, out = machine(key), [], 0, []
         if state.exists:
-            stored, waiting = pickle.loads(state.get[0])
+            stored, waiting, reached = pickle.loads(state.get[0])
             m.__dict__.update(stored)
         if not state.hasTimedOut:
             for pdf in batches:
-                waiting += zip(zip(*[pdf[c].tolist() for c in order]), zip(*[pdf[c].tolist() for c in columns]))
+                if left_out:
+                    pdf = pdf[pdf[CLOCK].isna()]
+                rows = list(zip(zip(*[pdf[c].tolist() for c in order]), zip(*[pdf[c].tolist() for c in columns])))
+                waiting += [row for row in rows if row[0][0] >= reached]
+                if left_out:
+                    out += [left_out(key, row[1]) for row in rows if row[0][0] < reached]
         waiting.sort(key=lambda r: r[0])
         watermark_ms = state.getCurrentWatermarkMs()
         passed = bisect_left(waiting, watermark_ms * 1000, key=lambda r: r[0][0])
-        out = [made for _, row in waiting[:passed] for made in m.step(row)]
+        out += [made for _, row in waiting[:passed] for made in m.step(row)]
         waiting = waiting[passed:]
         due = m.deadline()
         while due is not None and due // 1000 < watermark_ms:
             out.extend(m.on_timer(watermark_ms * 1000))
             due = m.deadline()
         timers = [t for t in (due, waiting[0][0][0] if waiting else None) if t is not None]
-        if timers:
-            state.update((pickle.dumps((m.__dict__, waiting)),))
-            state.setTimeoutTimestamp(max(min(timers) // 1000, watermark_ms) + 1)
-        else:
+        if timers or left_out or not m.at_rest():
+            state.update((pickle.dumps((m.__dict__, waiting, watermark_ms * 1000)),))
+            if timers:
+                state.setTimeoutTimestamp(max(min(timers) // 1000, watermark_ms, 1))
+        elif state.exists:
             state.remove()
         yield pd.DataFrame(out, columns=names)
 

@@ -28,7 +28,7 @@ def word_count_stream(spark: SparkSession, source: str, out: str, checkpoint: st
         sinks.write_batch(batch.select("word", "cnt"), f"{out}/updates", batch_id)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/words") \
-        .foreachBatch(sinks.foreach_batch(publish))
+        .foreachBatch(publish)
     sinks.run([sinks.with_trigger(writer, trigger).start()], timeout_s)
     return current_counts(spark, out)
 
