@@ -38,15 +38,15 @@ def watermark_trace(df: DataFrame, ts: str, order: str, delay: str | int = "5 se
     return out.withColumn("lateness_ms", late_ms.cast("long")).drop("_m")
 
 
-def label_late(df: DataFrame, ts: str, order: str, delay: str | int = 0, carried=None) -> DataFrame:
+def label_late(df: DataFrame, ts: str, order: str, delay: str | int = 0, carried: int | None = None) -> DataFrame:
     """Add ``is_late`` (never null) and ``max_before``.
 
-    ``carried`` is the largest event time of rows before ``df`` (for example
-    earlier micro-batches of a stream), or None.
+    ``carried`` is the largest event time (epoch microseconds) of rows before
+    ``df``, for example earlier micro-batches of a stream, or None.
     """
     m = with_max_before(df, ts, order, "max_before")
     if carried is not None:
-        m = m.withColumn("max_before", F.greatest(F.col("max_before"), F.lit(carried).cast("timestamp")))
+        m = m.withColumn("max_before", F.greatest(F.col("max_before"), F.timestamp_micros(F.lit(carried))))
     wm = F.timestamp_micros(ts_micros(F.col("max_before")) - F.lit(micros(delay) + 1_000))
     return m.withColumn("is_late", F.coalesce(F.col(ts) < wm, F.lit(False)))
 

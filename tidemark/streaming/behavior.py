@@ -117,7 +117,7 @@ def live_hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint:
                                            "item_id", "cnt"), f"{out}/ranking", batch_id)
             # The watermark has passed the start of the newest window seen before this batch:
             # windows that ended by then take no more rows.
-            still_open = F.lit(True) if newest is None else plus(F.col("window_start"), size) > F.lit(newest)
+            still_open = F.lit(True) if newest is None else F.unix_micros(plus(F.col("window_start"), size)) > F.lit(newest)
             sinks.write_batch(ranked.where(still_open).select(*columns), f"{out}/_open", batch_id)
         finally:
             ranked.unpersist()

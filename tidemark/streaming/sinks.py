@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,10 +76,12 @@ def carried(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataF
     return read_if_written(spark, batch_path(root, batch_id - 1), schema)
 
 
-def largest(times: DataFrame, column: str) -> datetime | None:
-    """The largest timestamp of a column, or None without any."""
-    found = times.agg(F.max(column)).first()[0]
-    return None if found is None else found.astimezone(timezone.utc)
+def largest(times: DataFrame, column: str) -> int | None:
+    """The largest timestamp of a column in epoch microseconds, or None without any.
+
+    A number, since wild times may lie beyond what a Python datetime holds.
+    """
+    return times.agg(F.unix_micros(F.max(column))).first()[0]
 
 
 def computed_once(func: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
