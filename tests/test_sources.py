@@ -55,3 +55,14 @@ def test_only_a_missing_folder_reads_as_empty(spark, tmp_path):
     (tmp_path / "store" / "part-0.parquet").write_text("made up for the test: no Parquet file")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_if_written(spark, f"{tmp_path}/store", "a int").collect()
+
+
+def test_upserts_can_keep_the_newer_row():
+    from tidemark.sources.jdbc import _merge_sql
+
+    args = ("t", "s1", ["k"], ["k", "v", "n"])
+    types = {"k": "CHAR(64)", "n": "BIGINT"}
+    assert 'WHEN MATCHED AND CAST(s."n" AS BIGINT) > t.n THEN UPDATE' in _merge_sql(*args, "standard", types, "n")
+    assert _merge_sql(*args, "postgres", types, "n").endswith("n = EXCLUDED.n WHERE t.n < EXCLUDED.n")
+    assert _merge_sql(*args, "mysql", types, "n").endswith(
+        "v = IF(VALUES(n) > n, VALUES(v), v), n = IF(VALUES(n) > n, VALUES(n), n)")
