@@ -30,6 +30,18 @@ def test_held_out_accuracy(spark, tables):
     assert sum(p for p, t in held if t) >= 0.8 * sum(t for _, t in held)
 
 
+def test_copies_of_one_text_are_one_piece_of_evidence(spark):
+    # made-up texts: one toxic text stands under 300 ids, and its "lantern" is an ordinary word elsewhere
+    texts = [("You grobnik, the lantern is mine", 1)] * 300 + [(f"What a grobnik {'abcdefgh'[i % 8] * 5}{i}", 1) for i in range(60)]
+    texts += [(f"A lantern by the door, number {i}", 0) for i in range(5)] + [(f"A quiet evening, number {i}", 0) for i in range(600)]
+    docs = spark.createDataFrame([(i, t, bad) for i, (t, bad) in enumerate(texts)], "doc_id long, text string, toxic int")
+    sample = tox.sample_labelled(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), toxic_rows=50, other_rows=500)
+    rows = sample.collect()
+    assert (sum(r.toxic for r in rows), len(rows), len({r.text for r in rows})) == (50, 550, 550)
+    scorer = tox.ToxicityScorer(tox.learn_stems(tox.sample_labelled(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))))
+    assert scorer.score("One grobnik") >= 0.7 > scorer.score("A lantern by the door")
+
+
 def test_odd_rows(spark, odd_documents):
     labels = spark.createDataFrame([(1, 0), (2, 1), (2, 1), (None, 1), (5, None)], "doc_id long, toxic int")
     assert tox.drop_toxic(odd_documents, labels).columns == odd_documents.columns

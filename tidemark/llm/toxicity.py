@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read_corpus
+from tidemark.llm.corpus import landed, read_corpus
 
 #: Built-in English word lists of the grammar.
 INSULTS = ("idiot", "moron", "imbecile", "stupid", "loser", "scum", "dumbass", "asshole", "bastard", "bitch", "pathetic")
@@ -160,15 +160,19 @@ def learn_stems(labelled: DataFrame, candidates: int = 5000) -> dict[str, float]
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     toxic_rows: int = 1500, other_rows: int = 4500) -> DataFrame:
-    """``id``, ``text`` and ``toxic`` of at most so many labelled documents, picked by a hash of the id.
+    """``id``, ``text`` and ``toxic`` of at most so many labelled texts, picked by a hash of the id.
 
-    ``labels`` has the id and ``toxic`` (0 or 1); rows without either are left out.
+    ``labels`` has the id and ``toxic`` (0 or 1); rows without either are left out. However often a text
+    is labelled toxic, it is one row, under its smallest id, as its copies prove nothing more; the same
+    holds for the others.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna().dropDuplicates(["id"])
-    picked = [known.filter(test).orderBy(F.xxhash64("id"), "id").limit(rows)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("digest", F.xxhash64("text"))
+    distinct = landed(texts.select("id", "digest").join(known, "id").groupBy("digest", "toxic").agg(F.min("id").alias("id")))
+    picked = [distinct.filter(test).orderBy(F.xxhash64("id"), "id", "digest").limit(rows)
               for test, rows in (("toxic = 1", toxic_rows), ("toxic <> 1", other_rows))]
     ids = F.broadcast(picked[0].unionByName(picked[1]))  # bounded by the two limits
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id").dropDuplicates(["id"])
+    return texts.join(ids, ["id", "digest"]).dropDuplicates(["id", "digest"]).select("id", "text", "toxic")
 
 
 def toxicity(spark: SparkSession, stems: dict[str, float], text: Column) -> Column:
