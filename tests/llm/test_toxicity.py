@@ -8,6 +8,7 @@ SCORER = tox.ToxicityScorer({"grobnik": 0.9, "snarv": 0.5})
 @pytest.mark.parametrize("text, toxic", [  # made-up sentences
     ("You are an idiot.", True), ("Such a GROBNIKS!", True), ("I will kill you", True),
     ("One snarv.", False), ("A snarv. And snarvs again.", True), ("You are not an idiot.", False), ("The mayor said he is an idiot", False), ("We kill processes nightly.", False),
+    ("You are an _idiot_", True), ("A lovely day. __Grobnik__!", True), ("I will _kill_ you", True), ("We _skill_ you", False),
     ("Idiotic? No: a lovely day", True), ("A lovely day", False), ("", False), (None, False)])
 def test_clauses(text, toxic):
     assert (SCORER.score(text) >= 0.7) == toxic

@@ -85,7 +85,8 @@ class ToxicityScorer:
         self.stems = dict.fromkeys(INSULTS, INSULT) | stems
         insult = "|".join(map(re.escape, sorted(self.stems, key=lambda s: (-len(s), s))))
         self.insult = re.compile(insult)
-        self.hint = re.compile(rf"\b(?:{insult}|(?:{'|'.join(THREATS)})\b)")
+        # as in _WORD, an underscore is no part of a word
+        self.hint = re.compile(rf"(?<![^\W_])(?:{insult}|(?:{'|'.join(THREATS)})(?![^\W_]))")
 
     def harmless(self, clause: str) -> float:
         """The chance that no word of the clause is toxic in its place."""
