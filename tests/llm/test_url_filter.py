@@ -38,6 +38,14 @@ def test_held_out_accuracy(spark):
     assert sum(r.judged == r.verdict for r in judged) >= 190
 
 
+def test_repeated_urls_do_not_crowd_out_others(spark):
+    urls = spark.createDataFrame(list(_made_up_urls(random.Random(5), 100)), "url string, verdict string").withColumns(
+        {"host": uf.url_host(uf.F.col("url")), "path": uf.url_path(uf.F.col("url"))})
+    repeated = urls.crossJoin(spark.range(60)).drop("id")
+    judged = uf.UrlClassifier(repeated, sample_rows=60).judge(urls).collect()
+    assert sum(r.judged == r.verdict for r in judged) >= 95
+
+
 def test_pages(spark, tables):
     rows = uf.page_verdicts(spark, tables).collect()
     pages = spark.read.parquet(f"{tables}/pages.parquet")

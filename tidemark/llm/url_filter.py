@@ -78,14 +78,14 @@ def _lexical(urls: DataFrame) -> DataFrame:
 class UrlClassifier:
     """Boosted trees fitted on ``labelled`` (url, host, path and ``verdict`` allow or block).
 
-    At most ``sample_rows`` labelled rows are used, picked by a hash of the url. Suffix statistics are the
+    At most ``sample_rows`` different labelled urls are used, picked by a hash of the url. Suffix statistics are the
     smoothed share of blocked urls and the number of urls of the last host label in that sample. If
     the sample has only one verdict, every url gets it; without any labelled row, all are allowed.
     """
 
     def __init__(self, labelled: DataFrame, sample_rows: int = 20000, trees: int = 15, depth: int = 4):
         sample = (labelled.select("url", "host", "path", (F.col("verdict") == "block").cast("double").alias("blocked"))
-                  .dropna(subset=["url", "blocked"]).orderBy(F.xxhash64("url"), "url").limit(sample_rows))
+                  .dropna(subset=["url", "blocked"]).distinct().orderBy(F.xxhash64("url"), "url", "blocked").limit(sample_rows))
         rows = sample.persist()
         seen = {r.blocked for r in rows.select("blocked").distinct().collect()}
         self.only = ("block" if seen == {1.0} else "allow") if len(seen) < 2 else None
