@@ -69,9 +69,8 @@ def word_count(text: Column) -> Column:
 
 def _runs(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, and ``at`` and ``run`` for every three neighbouring words of the column ``words``."""
-    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - (RUN - 1), F.lit(0)))
-    joined = F.transform(starts, lambda word, at: F.concat_ws(" ", word, *[F.get("words", at + i) for i in range(1, RUN)]))
-    return rows.select(*keep, F.posexplode(joined).alias("at", "run"))
+    shifted = F.arrays_zip("words", *[F.slice("words", F.lit(1 + i), F.size("words")) for i in range(1, RUN)])
+    return rows.select(*keep, F.posexplode(shifted).alias("at", "run")).filter(F.col("run")[str(RUN - 1)].isNotNull())
 
 
 def license_spans(docs: DataFrame, templates: Sequence[Template], id_col: str = "doc_id", text_col: str = "text",
