@@ -6,13 +6,10 @@ import math
 import os
 from collections import Counter
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 
-TABLES = ("user_behavior", "behavior_lines", "click_events", "user_filters", "order_events", "app_payments",
-          "wallet_receipts", "sensor_readings", "login_events", "int_feed", "word_lines", "flow_edges")
-
-
 def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
@@ -20,10 +17,8 @@ def data_dir(sf: str) -> str:
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(base_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
