@@ -1,5 +1,6 @@
 import hashlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from llm_rows import rows_of
@@ -24,6 +25,16 @@ def test_long_runs_without_a_safe_cut():
         assert coder.encode(text).tolist() == coder.vocabulary.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("text, matches", [
+    (" " * 2_000_000, [" " * 2_000_000]), ("a" + "\n \t" * 700_000 + "b", ["a", ("\n \t" * 700_000)[:-1], "\t", "b"]),
+    ("x" + " " * 1_000_000 + "y z", ["x", " " * 999_999, " y", " z"])])
+def test_white_space_too_long_for_the_matcher(text, matches):
+    coder = byte_bpe.ByteBpe(RANKS)
+    ids = coder.encode(text)
+    assert ids.tolist() == [i for match in matches for i in coder.unsplit.encode_ordinary(match)]
+    assert coder.decode(ids) == text.encode()
+
+
 def test_documents_match_the_plain_encoder(spark, tables):
     coder = SMALL_LEAVES.vocabulary
     expected = []

@@ -21,10 +21,15 @@ def test_permutation_hits_every_block_once(size):
     assert sorted(out) == list(index)
 
 
-def test_draws_add_up():
-    slots = np.array([5, 0, 300, 1000])
-    draws = list(mixing.shard_draws(slots, 100, 3))
-    assert (sum(draws) == slots).all() and all(d.sum() == 100 for d in draws[:-1])
+def test_shards_share_all_slots():
+    slots, shards = np.array([5, 0, 300, 1000]), 14
+    draws = [mixing.shard_slots_of(shard, shards, slots, 100, 3) for shard in range(shards)]
+    assert all(n.sum() == 100 for _, n in draws[:-1])
+    after = np.zeros_like(slots)
+    for first, n in draws:
+        assert (first == after).all()
+        after += n
+    assert (after == slots).all()
 
 
 def test_document_mix(spark, tables):

@@ -28,7 +28,7 @@ def test_ties_repeats_and_broken_vectors(spark, block_rows):
     rows = [(i, [float(rng.randint(-1, 1)) for _ in range(3)]) for i in range(60)]
     rows += [(3, [1.0, 1.0, 1.0]), (3, [1.0, 1.0, 1.0]), (70, None), (71, [1.0, None, 1.0]), (72, [math.nan, 1.0, 1.0]),
              (73, [math.inf, 1.0, 1.0])]
-    df = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, score string")
+    df = spark.createDataFrame([(*r, "x") for r in [*rows, (None, [1.0, 1.0, 1.0])]], "vec_id long, embedding array<double>, score string")
     vectors = tk.integer_vectors(df, "vec_id", "embedding", 256)
     assert rows_of(tk.top_k(vectors, vectors, 4, 5, block_rows)) == _plain(rows, lambda i: True, 4)
     few = vectors.filter("id < 3")

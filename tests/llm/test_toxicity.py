@@ -2,18 +2,25 @@ import pytest
 
 from tidemark.llm import toxicity as tox
 
-SCORER = tox.ToxicityScorer({"grobnik": 0.9, "snarv": 0.5})
+SCORER = tox.ToxicityScorer({"grobnik": 0.9, "snarv": 0.77})
 
 
 @pytest.mark.parametrize("text, toxic", [  # made-up sentences
-    ("You are an idiot.", True), ("Such a GROBNIKS!", True), ("I will kill you", True),
+    ("You are an idiot.", True), ("Such a GROBNIKS!", False), ("You GROBNIKS!", True), ("I will kill you", True),
     ("One snarv.", False), ("A snarv. And snarvs again.", True), ("You are not an idiot.", False), ("The mayor said he is an idiot", False), ("We kill processes nightly.", False),
-    ("You are an _idiot_", True), ("A lovely day. __Grobnik__!", True), ("I will _kill_ you", True), ("We _skill_ you", False),
-    ("Idiotic? No: a lovely day", True), ("A lovely day", False), ("", False), (None, False)])
+    ("You are an _idiot_", True), ("A lovely day. Your __Grobnik__!", True), ("I will _kill_ you", True), ("We _skill_ you", False),
+    ("Idiotic? No: a lovely day", False), ("Idiotic? No: moronic, too", True), ("A lovely day", False), ("", False), (None, False)])
 def test_clauses(text, toxic):
     assert (SCORER.score(text) >= 0.7) == toxic
 
 
+@pytest.mark.parametrize("toxic, harmless", [  # made-up pairs with the same insults and threats, which a word list can't tell apart
+    ("You are such an idiot", "The word idiot is old"), ("What a stupid moron", "She said what a stupid moron"),
+    ("I will hurt him", "Does it hurt"), ("They are scum", "They are not scum")])
+def test_clauses_decide_and_not_words(toxic, harmless):
+    assert SCORER.score(toxic) >= 0.7 > SCORER.score(harmless)
+
+
 def test_composition_keeps_the_order_of_rewrites():
     start, arcs = tox.clause_grammar()
     state, written = start, []
@@ -40,7 +47,7 @@ def test_copies_of_one_text_are_one_piece_of_evidence(spark):
     rows = sample.collect()
     assert (sum(r.toxic for r in rows), len(rows), len({r.text for r in rows})) == (50, 550, 550)
     scorer = tox.ToxicityScorer(tox.learn_stems(tox.sample_labelled(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))))
-    assert scorer.score("One grobnik") >= 0.7 > scorer.score("A lantern by the door")
+    assert scorer.score("You grobnik") >= 0.7 > scorer.score("A lantern by the door")
 
 
 def test_odd_rows(spark, odd_documents):

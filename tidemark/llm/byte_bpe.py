@@ -13,7 +13,7 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read_corpus
+from tidemark.llm.corpus import read_corpus, small_batches
 
 #: Split pattern that belongs to the published GPT-2 style rank files; matches are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,19 +30,39 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: A place that every split respects. ``\s`` of Python covers all white space of the split pattern.
 _SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
 
+#: White space too long for the pattern matcher, which keeps a stack. Unlike Python's, the split pattern's ``\s`` lacks four controls.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
+
+
+def _ranks(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+
 
 class ByteBpe:
     """Encoder and decoder of one rank file, given as its bytes."""
 
     def __init__(self, ranks_file: bytes, leaf_chars: int = 1 << 15):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+        self.ranks_file, ranks = ranks_file, _ranks(ranks_file)
         self.vocabulary = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.widths[list(ranks.values())] = list(map(len, ranks))
         self.leaf_chars = leaf_chars
 
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """The same vocabulary, with every text as one match; made for the first very long white space."""
+        return tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=_ranks(self.ranks_file), special_tokens={})
+
     def _leaf(self, text: str) -> np.ndarray:
-        return self.vocabulary.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+        parts, done = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # one match of the split pattern, which leaves the last character to what follows
+            end = space.end() - (space.end() < len(text))
+            parts += [self.vocabulary.encode_to_numpy(text[done:space.start()], disallowed_special=()),
+                      self.unsplit.encode_to_numpy(text[space.start():end], disallowed_special=())]
+            done = end
+        parts.append(self.vocabulary.encode_to_numpy(text[done:], disallowed_special=()))
+        return np.concatenate(parts).astype(np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of the whole text, as one pass of the encoder over it would give."""
@@ -92,6 +112,7 @@ def read_ranks(folder: str | None = None) -> bytes:
 
 def _with_column(df: DataFrame, source: str, name: str, kind: str, ranks: bytes, convert) -> DataFrame:
     """``df`` (of known, plain columns) with ``name`` in place of ``source``, converted batch by batch."""
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(ranks)
     arrow = {"array<int>": pa.list_(pa.int32()), "binary": pa.binary()}[kind]
     others = [c for c in df.columns if c != source]

@@ -13,11 +13,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.llm.corpus import landed, read_corpus
+from tidemark.llm.corpus import landed, read_corpus, small_batches
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -47,16 +48,30 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return targets
 
 
-def shard_draws(slots: np.ndarray, shard_slots: int, seed: int) -> Iterator[np.ndarray]:
-    """For each shard, a multinomial draw of slots per source out of what the shards before have left."""
-    rng, left = np.random.default_rng(seed), slots.copy()
-    while left.sum():
-        drawn, wanted = np.zeros_like(left), min(shard_slots, left.sum())
-        while drawn.sum() < wanted:
-            rest = left - drawn
-            drawn += np.minimum(rng.multinomial(wanted - drawn.sum(), rest / rest.sum()), rest)
-        left -= drawn
-        yield drawn
+def drawn_slots(slots: np.ndarray, wanted: int, rng: np.random.Generator) -> np.ndarray:
+    """``wanted`` of the slots that the sources have, as a multinomial draw that never exceeds a source."""
+    drawn = np.zeros_like(slots)
+    while (missing := wanted - drawn.sum()) > 0:
+        rest = slots - drawn
+        drawn += np.minimum(rng.multinomial(missing, rest / rest.sum()), rest)
+    return drawn
+
+
+def shard_slots_of(shard: int, shards: int, slots: np.ndarray, shard_slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's first slot and number of slots per source.
+
+    The shards are the leaves of a binary tree. Each node deals its slots to its two halves with a draw of its
+    own seed, so a task finds its shard's numbers with one draw per level, and all shards together use every slot once.
+    """
+    low, high, first = 0, shards, np.zeros_like(slots)
+    while high - low > 1:
+        middle = (low + high) // 2
+        left = drawn_slots(slots, (middle - low) * shard_slots, np.random.default_rng([seed, low, high]))
+        if shard < middle:
+            slots, high = left, middle
+        else:
+            slots, first, low = slots - left, first + left, middle
+    return first, slots
 
 
 def permuted(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarray:
@@ -83,7 +98,7 @@ class Mix:
     """A mix of ``docs``: its sources, document places and slots, each a DataFrame.
 
     ``weights`` are dealt to the sources in code-point order, a null source last, and repeat when there
-    are more sources. The number of sources, and of sources times shards, must fit the Spark driver.
+    are more sources. The sources' names and figures must fit the Spark driver.
     Null texts and texts without words have size 0 and are never taken. Rows that repeat source, id and
     text count separately. An empty table gives an empty mix.
     """
@@ -100,14 +115,12 @@ class Mix:
         names, sizes = [r[0] for r in found], [r[1] for r in found]
         targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(names))], share, max_repeats)
         blocks = [-(-size // block_words) for size in sizes]
+        self.blocks = np.array(blocks, np.int64)
         slots = np.array([round(t * b / s) if s else 0 for t, b, s in zip(targets, blocks, sizes)], np.int64)
         self.sources = self.spark.createDataFrame(
             [(i, *row) for i, row in enumerate(zip(names, sizes, targets, blocks))],
             f"source_no int, source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double, blocks long")
-        self.draws, first = [], np.zeros_like(slots)
-        for shard, drawn in enumerate(shard_draws(slots, shard_slots, seed)):
-            self.draws += [(shard, i, int(first[i]), int(n), int(blocks[i])) for i, n in enumerate(drawn) if n]
-            first += drawn
+        self.wanted, self.shard_slots, self.seed = slots, shard_slots, seed
 
     def slots(self) -> DataFrame:
         """``shard``, ``source_no``, ``block`` and ``pass`` (how often the source had been used up before) of every slot."""
@@ -116,9 +129,21 @@ class Mix:
             seed = source * 1_000_003 + slot // blocks
             return pd.Series(permuted((slot % blocks).to_numpy(), blocks.to_numpy(), seed.to_numpy()))
 
-        draws = self.spark.createDataFrame(self.draws, "shard int, source_no int, first long, n long, blocks long")
-        slot = draws.repartition(self.draws[-1][0] + 1 if self.draws else 1, "shard").select("shard", "source_no", "blocks", F.explode(
-            F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot"))
+        wanted, blocks, shard_slots, seed = self.wanted, self.blocks, self.shard_slots, self.seed
+        shards = -(-int(wanted.sum()) // shard_slots)
+
+        def draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in batch.column("id").to_pylist():
+                    first, n = shard_slots_of(shard, shards, wanted, shard_slots, seed)
+                    used = np.flatnonzero(n)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), shard), pa.int32()), pa.array(used, pa.int32()),
+                                                      *(pa.array(v[used]) for v in (first, n, blocks))],
+                                                     ["shard", "source_no", "first", "n", "blocks"])
+
+        drawn = self.spark.range(0, shards, 1, min(max(shards, 1), 10_000)).mapInArrow(
+            draws, "shard int, source_no int, first long, n long, blocks long")
+        slot = drawn.select("shard", "source_no", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot"))
         return slot.select("shard", "source_no", block("slot", "blocks", "source_no").alias("block"),
                            F.expr("slot div blocks").alias("pass"))
 
@@ -159,6 +184,7 @@ class Mix:
         def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
             return pd.Series([_cut_text(t, s) for t, s in zip(text, spans)])
 
+        small_batches(self.spark)
         spans = self.pieces().groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("copy", "pass", "low", "high"))).alias("spans"))
         rows = self.docs.select(self.key.alias("doc"), F.struct("*").alias("row")).dropDuplicates(["doc"])
         text = F.col(f"row.`{self.text_col}`")

@@ -147,7 +147,8 @@ def prefix_trie(sequences: DataFrame, capacity: int = 10_000) -> DataFrame:
     """
     live = landed(distinct_sequences(sequences))
     smallest = live.agg(F.min("first")).first()[0]
-    live = live.select(F.array().cast("array<long>").alias("path"), F.lit(smallest).cast("long").alias("head"),
+    # the root's head is told to Spark as a column, as it would turn joins on a constant into cross joins
+    live = live.select(F.array().cast("array<long>").alias("path"), F.least("first", F.lit(smallest).cast("long")).alias("head"),
                        F.lit(0).cast("long").alias("top"), "turns", "first", "n", "ends")
     settled, burst = [], []
     while True:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.corpus import landed, read_corpus
+from tidemark.llm.corpus import landed, read_corpus, small_batches
 
 HASH_SEED = 42
 
@@ -53,6 +53,7 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("text_hash"), pa.array(prints.view(np.int64))],
                                              ["id", "text_hash", "fingerprint"])
 
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, "id long, text_hash long, fingerprint long")
@@ -108,7 +109,7 @@ def close_links(distinct: DataFrame, distance: int, bucket_rows: int = 8192) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.empty((0, 5), np.int64)
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             if batch is not None:
                 kept = np.concatenate([kept, np.column_stack([np.asarray(c).astype(np.int64) for c in batch.columns])])
             if not len(kept):

@@ -22,10 +22,10 @@ from tidemark.llm.corpus import landed, read_corpus
 def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """``id``, ``copy`` (numbers rows that repeat an id) and ``vector``: floor(scale * x) of each component as long.
 
-    Vectors that are null or hold a null or non-finite component are left out.
+    Vectors that are null or hold a null or non-finite component are left out, and so are rows without an id.
     """
     v = F.col(vector_col)
-    usable = v.isNotNull() & F.forall(v, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    usable = F.col(id_col).isNotNull() & v.isNotNull() & F.forall(v, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     whole = vectors.filter(usable).select(F.col(id_col).cast("long").alias("id"), F.transform(
         v, lambda x: F.floor(x.cast("double") * scale)).cast("array<long>").alias("vector"))
     return whole.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("vector")))

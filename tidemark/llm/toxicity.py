@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 A clause is read as a row of word classes. Small transducers rewrite it one after the other: an insult
-after a target becomes an aimed insult, a target after a threat a menace, an insult after a negation a
-denied one, and whatever follows a verb of saying is quoted. They are composed into one machine, whose
-output classes carry the weights. The insults beyond a short built-in list are word stems learned from
+after a target or another insult becomes an aimed insult, a target after a threat a menace, an insult
+after a negation a denied one, and whatever follows a verb of saying is quoted. They are composed into one
+machine, whose output classes carry the weights. An insult that stands alone in its clause is no verdict:
+it takes a matched clause, or several such insults. The insults beyond a short built-in list are word stems learned from
 labelled documents.
 """
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import landed, read_corpus
+from tidemark.llm.corpus import landed, read_corpus, small_batches
 
 #: Built-in English word lists of the grammar.
 INSULTS = ("idiot", "moron", "imbecile", "stupid", "loser", "scum", "dumbass", "asshole", "bastard", "bitch", "pathetic")
@@ -28,7 +29,7 @@ NEGATIONS = ("not", "no", "never", "isn't", "aren't", "don't", "won't", "neither
 REPORTS = ("said", "says", "wrote", "quoted", "claimed", "reported", "allegedly")
 
 #: How much of an insult's own weight counts in each class; a menace has a weight of its own.
-FACTORS = {"insult": 1.0, "aimed": 1.05, "quoted": 0.3, "denied": 0.2}
+FACTORS = {"insult": 0.65, "aimed": 1.05, "quoted": 0.3, "denied": 0.2}
 MENACE = 0.85
 #: Weight of the built-in insults, and the score of a text without any match.
 INSULT, BASE = 0.9, 0.02
@@ -68,8 +69,8 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 
 def clause_grammar() -> Transducer:
-    """Targets, threats, negation and reported speech, composed in this order."""
-    machine = after("target", {"insult": "aimed"}, 4)
+    """Targets, heaped insults, threats, negation and reported speech, composed in this order."""
+    machine = compose(after("target", {"insult": "aimed"}, 4), after("insult", {"insult": "aimed"}, 8))
     machine = compose(machine, after("threat", {"target": "menace"}, 3))
     machine = compose(machine, after("negation", {"insult": "denied", "aimed": "denied", "threat": "other"}, 2))
     return compose(machine, after("report", {"insult": "quoted", "aimed": "quoted", "menace": "quoted"}, 12))
@@ -131,21 +132,21 @@ def _stem_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_stems(labelled: DataFrame, candidates: int = 5000) -> dict[str, float]:
     """Weighted stems that mark toxic documents, from ``labelled`` (id, text, toxic), a bounded sample.
 
-    A stem qualifies with a number of uses that toxic documents reach at least 20 times as often as
-    others; its weight is such that so many uses make a score of 0.75. Stems are taken greedily by how
+    A stem qualifies with a number of uses that toxic documents reach at least 10 times as often as
+    others; its weight is such that so many uses, and two at least, each alone in its clause, make a score of 0.75. Stems are taken greedily by how
     many still unexplained toxic documents they cover, until a stem would explain too few to be more
     than a chance find. A second, stricter sweep finds the stems that the first had no more need of.
     """
     toxic_rows = labelled.filter("toxic = 1").count()
     counts = [F.count_if((F.col("uses") >= n) & (F.col("toxic") == bad)).alias(f"{name}{n}")
               for n in USES for name, bad in (("bad", True), ("good", False))]
-    pure = F.greatest(*[F.when(F.col(f"good{n}") * 20 <= F.col(f"bad{n}"), F.col(f"bad{n}")).otherwise(0) for n in USES])
+    pure = F.greatest(*[F.when(F.col(f"good{n}") * 10 <= F.col(f"bad{n}"), F.col(f"bad{n}")).otherwise(0) for n in USES])
     rows = (labelled.mapInArrow(_stem_uses, "stem string, id long, toxic boolean, uses int").groupBy("stem")
             .agg(*counts, F.collect_list(F.when(F.col("toxic"), F.struct("id", "uses"))).alias("found"))
             .withColumn("pure", pure).filter("pure >= 2")
             .orderBy(F.desc("pure"), F.desc("bad1"), F.desc(F.length("stem")), "stem").limit(candidates).collect())
     left = [(r.stem, n, {f.id for f in r.found if f.uses >= n}, sum(f.uses for f in r.found))
-            for r in rows for n in USES if r[f"bad{n}"] >= 2 and r[f"good{n}"] * 20 <= r[f"bad{n}"]]
+            for r in rows for n in USES if r[f"bad{n}"] >= 2 and r[f"good{n}"] * 10 <= r[f"bad{n}"]]
     chosen: dict[str, float] = {}
     for least in (toxic_rows / 300, toxic_rows / 50):
         open_ids = set().union(*(ids for _, _, ids, _ in left))
@@ -153,7 +154,7 @@ def learn_stems(labelled: DataFrame, candidates: int = 5000) -> dict[str, float]
             stem, n, ids, _ = max(left, key=lambda s: (len(s[2] & open_ids), s[3], len(s[0])))
             if len(ids & open_ids) < max(2, least):
                 break
-            chosen[stem] = 1 - 0.25 ** (1 / n)
+            chosen[stem] = (1 - 0.25 ** (1 / max(n, 2))) / FACTORS["insult"]
             open_ids -= ids
             left = [s for s in left if not (s[0].startswith(stem) or stem.startswith(s[0]))]
     return chosen
@@ -178,6 +179,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 def toxicity(spark: SparkSession, stems: dict[str, float], text: Column) -> Column:
     """The score of a text column, with the whole text scored in the tasks."""
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(ToxicityScorer(stems))
 
     @F.pandas_udf("double")
