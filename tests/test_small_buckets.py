@@ -11,7 +11,8 @@ from tidemark.plans import payments, sensors
 SCANNED = ["click_sessions", "arrival_click_sessions", "running_page_views", "click_count_changelog",
            "control_filtered_clicks", "watermark_trace", "late_rows_side_output", "window_late_rows",
            "late_rows_hourly_audit", "running_sum", "running_min_max", "running_avg", "running_stats",
-           "login_three_fails", "login_repeated_fails", "login_state_machine", "login_breach_report", "page_transitions", "order_pay_within", "order_timeout"]
+           "login_three_fails", "login_repeated_fails", "login_state_machine", "login_breach_report", "page_transitions", "order_pay_within", "order_timeout",
+           "view_cart_buy", "open_orders_changelog", "sorted_history_trace"]
 
 
 @pytest.fixture()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from tidemark.plans import clicks as click_jobs
-from tidemark.plans import feed, lateness, logins, sensors
+from tidemark.plans import feed, lateness, logins, orders, sensors
 from tidemark.sources.tables import read_table
-from tidemark.streaming import alerts, behavior, clicks, words
+from tidemark.streaming import alerts, behavior, clicks, followups, payments, words
 
 
 def _feed(df, order, dest, chunks, total, fmt="parquet", keep=None):
@@ -189,3 +189,35 @@ def test_streamed_control_filter_follows_the_batch_rule(spark):
     if not late_control:
         assert set(got) <= set(batch)
         assert {r for r in batch if r[0] not in late and r[3] < min(clicks_passed, control_passed)} <= set(got)
+
+
+def test_streamed_shipments_and_overdue_payments(spark):
+    base = data_dir("sf0.001")
+    events = read_table(spark, base, "order_events")
+    got = _two_legs(events, "event_id", lambda src, out, ck: payments.overdue_shipments_stream(spark, src, out, ck, max_files_per_trigger=1)).collect()
+    late, latest, last, pays = set(), 0, {}, {}
+    for event, kind, t in sorted(tuple(r) for r in events.select("event_id", "event_type", F.unix_micros("ts")).collect()):
+        if t <= latest - 5_000_000:
+            late.add(event)
+        latest, last[kind] = max(latest, t), max(last.get(kind, 0), t)
+        if kind == "pay":
+            pays[event] = t
+    batch = {(r.pay_event_id, r.ship_event_id) for r in orders.order_ship_interval_join(spark, base).collect()}
+    pairs = {(r.pay_event_id, r.ship_event_id) for r in got if r.ship_event_id}
+    overdue = {r.pay_event_id for r in got if not r.ship_event_id}
+    on_time = {p for p in batch if not late & set(p)}
+    assert len(got) == len(pairs) + len(overdue) and on_time <= pairs <= batch
+    passed = min(last["pay"], last["ship"]) - 5_000_000 - 86_400_000_000
+    due = {event for event, t in pays.items() if t < passed and event not in late and event not in {p for p, _ in batch}}
+    assert due and due <= overdue and not overdue & ({p for p, _ in on_time} | {p for p, _ in pairs})
+
+
+def test_follow_ups_survive_a_stop(spark):
+    limits = iter((6, None))
+    clicks_in = read_table(spark, data_dir("sf0.001"), "click_events")
+    got = _two_legs(clicks_in, "click_id", lambda src, out, ck: followups.click_followups_stream(
+        spark, src, out, ck, after="3 seconds", groups=4, drain=True, timeout_s=next(limits)))
+    seen = {(r.kind, r.click_id): r.emitted_at for r in got.collect()}
+    ids = {r.click_id for r in clicks_in.select("click_id").collect()}
+    assert got.count() == len(seen) == 2 * len(ids)
+    assert all((seen["followup", i] - seen["row", i]).total_seconds() >= 3 for i in ids)

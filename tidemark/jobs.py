@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import behavior, clicks, custom, feed, graph, lateness, logins, orders, payments, sensors, text
+from tidemark.plans import behavior, clicks, custom, feed, graph, lateness, logins, orders, payments, sensors, shoppers, text
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -80,6 +80,14 @@ JOBS: dict[str, Job] = {
     "word_count_file": text.word_count_file,
     "word_tokens": text.word_tokens,
     "flow_leaf_paths": graph.flow_leaf_paths,
+    "flow_step_order": graph.flow_step_order,
+    "behavior_clean": shoppers.behavior_clean,
+    "view_cart_buy": shoppers.view_cart_buy,
+    "items_bought_together": shoppers.items_bought_together,
+    "visitor_rollup": shoppers.visitor_rollup,
+    "open_orders_changelog": orders.open_orders_changelog,
+    "sorted_history_trace": feed.sorted_history_trace,
+    "forward_click_paths": clicks.forward_click_paths,
     "scalar_udf": custom.scalar_udf,
     "flat_map_udtf": custom.flat_map_udtf,
     "partition_udf": custom.partition_udf,

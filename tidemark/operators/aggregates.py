@@ -48,6 +48,24 @@ def changelog(counts: DataFrame, keys: Sequence[str], count: str, cause: str) ->
     return rows.select(cause, F.col("_c.op").alias("op"), *keys, F.col("_c.cnt").alias("cnt"))
 
 
+def state_changes(states: DataFrame, keys: Sequence[str], state: str, cause: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """The changes of a keyed table, from the ``state`` that each row, in ``cause`` order, leaves its key in.
+
+    A null state means that the table has no row for the key. Returns ``cause``, ``op``, the keys and ``state``:
+    ``+I`` for a new key, ``-D`` with the last state for one that leaves, ``-U`` with the old and ``+U`` with the
+    new state of one that changes. Applied in order, the changes give the table.
+    """
+    bucket = scan.order_buckets(states, cause, rows_per_bucket)
+    seen = scan.neighbors(states.select(cause, *keys, state), keys, [F.col(cause)], [state], bucket, lags=1)
+    old, new = F.col(f"lag1_{state}"), F.col(state)
+    change = lambda op, value: F.struct(F.lit(op).alias("op"), value.alias("state"))
+    changes = (F.when(old.eqNullSafe(new), F.array().cast("array<struct<op:string,state:string>>"))
+               .when(old.isNull(), F.array(change("+I", new))).when(new.isNull(), F.array(change("-D", old)))
+               .otherwise(F.array(change("-U", old), change("+U", new))))
+    rows = seen.select(cause, *keys, F.explode(changes).alias("_c"))
+    return rows.select(cause, F.col("_c.op").alias("op"), *keys, F.col("_c.state").alias(state))
+
+
 def visit_histogram(df: DataFrame, key: str, item: str, name: str = "visits") -> DataFrame:
     """Per key, a map from item to its number of rows (rows with a null key or item are left out).
 

@@ -56,32 +56,32 @@ def _signed_micros(duration: str | int) -> int:
     return micros(duration)
 
 
-def control_filter(events: DataFrame, control: DataFrame, value: str, ts: str, control_order: str,
-                   rows_per_bucket: int = 1_000_000) -> DataFrame:
+#: The key of events after the last control row, whose selection has no end.
+_OPEN_END = -(1 << 62)
+
+
+def control_filter(events: DataFrame, control: DataFrame, value: str, ts: str, control_order: str) -> DataFrame:
     """Events whose ``value`` equals the control value in force at the event's ``ts``.
 
-    A control row holds from its ``ts`` until the next control row in
-    (``ts``, ``control_order``) order; at equal times the later row wins.
-    Null or empty control values, and events before the first control row,
-    pass nothing. Both inputs are merged in time order (control rows first
-    at equal times) and the latest control row is carried to each event with
-    a bucketed global running maximum, so neither a busy value nor a long
-    control history gathers in one task.
+    A control row holds from its ``ts`` until the next control row in (``ts``, ``control_order``) order; at
+    equal times the later row wins. Null or empty control values, and events before the first control row,
+    pass nothing. The times in which a value holds are cut into slots of an hour (longer ones when the control
+    rows span more than 100,000 hours), so that a plain join on value and slot finds the passing events, and a busy
+    value held for long spreads over many tasks.
     """
-    cols = events.columns
-    ev = events.select(F.struct(*[F.col(c) for c in cols]).alias("_row"), F.col(ts).alias("_t"),
-                       F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_cid"),
-                       F.lit(None).alias("_sel"))
-    ev = ev.withColumn("_sel", F.col("_sel").cast("struct<t:timestamp,id:bigint,v:string>"))
-    ctl = control.select(F.lit(None).cast(ev.schema["_row"].dataType).alias("_row"), F.col(ts).alias("_t"),
-                         F.lit(0).alias("_kind"), F.col(control_order).cast("long").alias("_cid"),
-                         F.struct(F.col(ts).alias("t"), F.col(control_order).cast("long").alias("id"),
-                                  F.col(value).cast("string").alias("v")).alias("_sel"))
-    merged = ev.unionByName(ctl)
-    bucket = scan.order_buckets(merged, "_t", rows_per_bucket)
-    order = [F.col("_t"), F.col("_kind"), F.col("_cid")]
-    carried = scan.running(merged, [], order, [("_cur", "max", F.col("_sel"))], bucket)
-    sel = F.col("_cur").getField("v")
-    passing = carried.where((F.col("_kind") == 1) & sel.isNotNull() & (sel != "")
-                            & (F.col("_row").getField(value) == sel))
-    return passing.select("_row.*")
+    first, last = control.agg(F.min(ts_micros(F.col(ts))), F.max(ts_micros(F.col(ts)))).first()
+    if first is None:
+        return events.limit(0)
+    width = max(micros("1 hour"), (last - first) // 100_000)
+    following = scan.neighbors(control.select(value, ts, control_order), [], [F.col(ts), F.col(control_order)], [ts],
+                               scan.order_buckets(control, ts), leads=1)
+    start, end = ts_micros(F.col(ts)), ts_micros(F.col(f"lead1_{ts}"))
+    slots = F.when(end.isNull(), F.array(F.lit(_OPEN_END))).when(end > start, F.sequence(floor_div(start, width), floor_div(end - 1, width)))
+    held = following.where((F.col(value) != "") & F.col(ts).isNotNull()).select(
+        F.col(value).cast("string").alias("_held"), start.alias("_start"), end.alias("_end"), F.explode(slots).alias("_slot"))
+    at = ts_micros(F.col(ts))
+    slot = F.when(at >= F.lit(last), F.lit(_OPEN_END)).otherwise(floor_div(at, width))
+    passing = events.withColumns({"_at": at, "_of": slot}).join(
+        held, (F.col(value) == F.col("_held")) & (F.col("_of") == F.col("_slot")) & (F.col("_at") >= F.col("_start"))
+        & (F.col("_end").isNull() | (F.col("_at") < F.col("_end"))))
+    return passing.select(*events.columns)

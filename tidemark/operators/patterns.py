@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,26 @@ def consecutive(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buc
     return lagged.where(cond).drop("_hit", *[f"lag{k}__hit" for k in range(1, times)])
 
 
+def neighbouring_steps(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket_column: str,
+                       steps: Sequence[tuple[str, Column]], carry: Sequence[str], rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """Runs of neighbouring rows of one key that meet the conditions of ``steps`` (name, condition) one after the other.
+
+    One row per match: the keys and, for every step, the columns in ``carry`` of its row as ``<name>_<column>``.
+    Matches may overlap. A null condition is not met. Busy keys spread over buckets, as in :func:`consecutive`.
+    """
+    flags = [f"_met{i}" for i in range(len(steps))]
+    flagged = df.withColumns({flag: F.coalesce(condition, F.lit(False)) for flag, (_, condition) in zip(flags, steps)})
+    bucket = scan.order_buckets(flagged, bucket_column, rows_per_bucket)
+    near = scan.neighbors(flagged, keys, order, [*flags[:-1], *carry], bucket, lags=len(steps) - 1)
+
+    def at(i: int, column: str) -> Column:
+        back = len(steps) - 1 - i
+        return F.col(f"lag{back}_{column}" if back else column)
+
+    matches = near.where(reduce(Column.__and__, [at(i, flag) for i, flag in enumerate(flags)]))
+    return matches.select(*keys, *[at(i, c).alias(f"{name}_{c}") for i, (name, _) in enumerate(steps) for c in carry])
+
+
 class _Exits(timers.Machine):
     """The state a run of events ends in, for every state it may start in."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import micros, plus, ts_micros
-from tidemark.operators import aggregates, joins, ranking, scan, windows
+from tidemark.operators import aggregates, joins, ranking, scan, table_functions, timers, windows
 from tidemark.operators.transforms import rebalance
 from tidemark.session import output_dir
 from tidemark.sources import jdbc
@@ -340,3 +340,21 @@ WITH s AS (
 t AS (SELECT from_url, url AS to_url, count(*) AS cnt FROM s WHERE epoch_us(ts) - epoch_us(before) <= 5000000 GROUP BY ALL)
 SELECT from_url, to_url, cnt, cnt / sum(cnt) OVER (PARTITION BY from_url) AS share FROM t
 """
+
+
+#: Paths of the table {clicks}; ``visit`` tells apart what may run in different tasks.
+FORWARD_CLICK_PATHS = """
+SELECT * FROM forward_paths(TABLE(SELECT username, visit, click_id, url, unix_micros(ts) AS us FROM {clicks})
+                            PARTITION BY (username, visit) ORDER BY (us, click_id), :pause)
+"""
+
+
+def forward_click_paths(spark: SparkSession, base_dir: str, pause: str = "5 seconds") -> DataFrame:
+    """Every path that users walk forward through the site, by the SQL table function ``forward_paths``.
+
+    Users are also partitioned at their pauses, where paths end anyway, so that a busy account is not one task.
+    """
+    table_functions.register(spark)
+    clicks = _clicks(spark, base_dir).where(F.col("username").isNotNull() & F.col("url").isNotNull())
+    visits = timers.gap_segments(clicks, ["username"], "ts", [F.col("ts"), F.col("click_id")], pause)
+    return spark.sql(FORWARD_CLICK_PATHS, args={"pause": micros(pause)}, clicks=visits.withColumnRenamed(timers.SEGMENT, "visit"))

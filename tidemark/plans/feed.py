@@ -81,6 +81,24 @@ FROM int_feed WHERE value IS NOT NULL GROUP BY source
 """
 
 
+def sorted_history_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """After every value, the producer's sorted history so far, told by what the value changes in it.
+
+    ``position`` is the place, from 0, at which the value enters the history, after equal ones, and ``history_size`` the history's length
+    with it. Inserting a producer's values at these places in ``seq`` order gives every history; written
+    out whole, they would grow with the square of the feed.
+    """
+    placed = ranking.insert_positions(_values(spark, base_dir), ["source"], "seq", "value")
+    return aggregates.running_count(placed, ["source"], "seq", "history_size").select("seq", "source", "value", "position", "history_size")
+
+
+SORTED_HISTORY_TRACE_SQL = """
+SELECT seq, source, value, (SELECT count(*) FROM int_feed e WHERE e.source = f.source AND e.seq < f.seq AND e.value <= f.value) AS position,
+       count(*) OVER (PARTITION BY source ORDER BY seq) AS history_size
+FROM int_feed f WHERE value IS NOT NULL
+"""
+
+
 def throttled_stats(spark: SparkSession, base_dir: str, period: str = "10 seconds") -> DataFrame:
     """Per producer, all-history statistics reported at most once per period that starts at a value."""
     rows = _values(spark, base_dir).select("seq", "source", "value", "ts")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import floor_div, micros, ts_micros
-from tidemark.operators import joins, patterns
+from tidemark.operators import aggregates, joins, patterns, scan
 from tidemark.session import output_dir
 from tidemark.sources.tables import read_table
 
@@ -232,3 +232,31 @@ SELECT k.order_id, coalesce(pays, 0) AS pays, coalesce(ships, 0) AS ships, coale
 FROM k LEFT JOIN o ON k.order_id IS NOT DISTINCT FROM o.order_id LEFT JOIN a ON k.order_id IS NOT DISTINCT FROM a.order_id
        LEFT JOIN w ON k.order_id IS NOT DISTINCT FROM w.order_id
 """
+
+
+#: An order is open while its latest event is one of these.
+OPEN_STATUS = ("create", "pay")
+
+
+def open_orders_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every insert, update and deletion in the table of open orders and their status, as order events arrive.
+
+    An order's status is its event with the latest time so far, so an event that arrives late changes nothing.
+    """
+    events = _orders(spark, base_dir).where(F.col("event_type").isin("create", "pay", "ship", "cancel"))
+    latest = scan.running(events, ["order_id"], ["event_id"], [("latest", "max", F.struct("ts", "event_id", "event_type"))],
+                          scan.order_buckets(events, "event_id"))
+    status = F.col("latest.event_type")
+    return aggregates.state_changes(latest.withColumn("status", F.when(status.isin(*OPEN_STATUS), status)), ["order_id"], "status", "event_id")
+
+
+OPEN_ORDERS_CHANGELOG_SQL = """
+WITH s AS (SELECT event_id, order_id, arg_max(event_type, (ts, event_id)) OVER (PARTITION BY order_id ORDER BY event_id) AS t
+           FROM order_events WHERE event_type IN ('create', 'pay', 'ship', 'cancel')),
+c AS (SELECT event_id, order_id, CASE WHEN t IN ('create', 'pay') THEN t END AS new FROM s),
+d AS (SELECT *, lag(new) OVER (PARTITION BY order_id ORDER BY event_id) AS old FROM c)
+SELECT event_id, '+I' AS op, order_id, new AS status FROM d WHERE old IS NULL AND new IS NOT NULL
+UNION ALL SELECT event_id, '-D', order_id, old FROM d WHERE old IS NOT NULL AND new IS NULL
+UNION ALL SELECT event_id, '-U', order_id, old FROM d WHERE old <> new
+UNION ALL SELECT event_id, '+U', order_id, new FROM d WHERE old <> new
+"""

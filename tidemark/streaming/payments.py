@@ -1,4 +1,4 @@
-"""Streaming payment reconciliation and order payment deadlines, with event-time timers."""
+"""Streaming payment reconciliation, order payment deadlines and overdue shipments."""
 
 from __future__ import annotations
 
@@ -104,3 +104,25 @@ def order_pay_within_stream(spark: SparkSession, source: str, out: str, checkpoi
     sinks.run([sinks.with_trigger(writer, trigger).start()], timeout_s)
     return spark.read.schema(result.schema).parquet(f"{out}/outcomes").select(
         "order_id", "create_id", F.col("outcome").cast("string"), "create_ts", "pay_id", "pay_ts")
+
+
+def overdue_shipments_stream(spark: SparkSession, source: str, out: str, checkpoint: str, within: str = "1 day",
+                             delay: str = "5 seconds", trigger: str = "available_now",
+                             max_files_per_trigger: int | None = None, timeout_s: float | None = None) -> DataFrame:
+    """Payments with the shipments of the same order up to ``within`` before or after them, and payments without any.
+
+    Both sides are streams with a watermark ``delay`` behind their latest event. Pairs come at once; a payment is overdue, and its row has no
+    shipment, when both watermarks have passed the last moment for one. Appended to ``<out>/shipments``.
+    """
+    def events(kind: str) -> DataFrame:
+        rows = stream_table(spark, source, "order_events", max_files_per_trigger).where(F.col("event_type") == kind)
+        return rows.select(F.col("order_id").alias(f"{kind}_order"), F.col("event_id").alias(f"{kind}_event_id"),
+                           F.col("ts").alias(f"{kind}_ts")).withWatermark(f"{kind}_ts", delay)
+
+    near = F.expr(f"pay_order = ship_order AND ship_ts >= pay_ts - INTERVAL {within} AND ship_ts <= pay_ts + INTERVAL {within}")
+    result = events("pay").join(events("ship"), near, "leftOuter").select(
+        F.col("pay_order").alias("order_id"), "pay_event_id", "pay_ts", "ship_event_id", "ship_ts")
+    writer = result.writeStream.format("parquet").option("path", f"{out}/shipments") \
+        .option("checkpointLocation", f"{checkpoint}/shipments").outputMode("append")
+    sinks.run([sinks.with_trigger(writer, trigger).start()], timeout_s)
+    return spark.read.schema(result.schema).parquet(f"{out}/shipments")

@@ -26,14 +26,15 @@ def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     return writer.trigger(processingTime=trigger)
 
 
-def run(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
-    """Wait for the queries to finish (``available_now``) or until ``timeout_s``, then stop them.
+def run(queries: list[StreamingQuery], timeout_s: float | None = None, done: Callable[[], bool] | None = None) -> None:
+    """Wait for the queries to finish (``available_now``), until ``timeout_s`` or until ``done``, then stop them.
 
     As soon as one query fails the others are stopped too and the error is raised.
     """
     end = time.monotonic() + timeout_s if timeout_s is not None else math.inf
     try:
-        while any(q.isActive for q in queries) and not any(q.exception() for q in queries) and time.monotonic() < end:
+        while any(q.isActive for q in queries) and not any(q.exception() for q in queries) and time.monotonic() < end \
+                and not (done and done()):
             next((q for q in queries if q.isActive), queries[0]).awaitTermination(min(1, max(end - time.monotonic(), 0.01)))
     finally:
         for q in queries:
