@@ -74,8 +74,10 @@ def click_followups_stream(spark: SparkSession, source: str, out: str, checkpoin
         spark.conf.set(_PROVIDER, before)
 
     def settled() -> bool:
-        last = query.lastProgress
-        return bool(last and not last["numInputRows"] and last["stateOperators"] and not last["stateOperators"][0]["numRowsTotal"])
+        """The last batch found no input and left no timer; a first one may only repeat a batch that was cut short."""
+        seen = query.recentProgress
+        return bool(len(seen) > 1 and seen[-1]["batchId"] > seen[0]["batchId"] and not seen[-1]["numInputRows"]
+                    and seen[-1]["stateOperators"] and not seen[-1]["stateOperators"][0]["numRowsTotal"])
 
     sinks.run([query], timeout_s, settled if drain else None)
     return spark.read.schema(result.schema).parquet(f"{out}/followups")
