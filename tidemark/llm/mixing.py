@@ -107,7 +107,7 @@ class Mix:
                  id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = 128,
                  shard_slots: int = 1 << 16, seed: int = 1):
         self.spark, self.docs, self.text_col, self.block_words = docs.sparkSession, docs, text_col, block_words
-        self.key = F.struct(F.col(source_col).alias("source"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+        self.key = F.struct(F.col(source_col).cast("string").alias("source"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
         self.rows = landed(docs.select(self.key.alias("doc"), word_count(F.col(text_col)).alias("size"))
                            .groupBy("doc").agg(F.count("*").alias("copies"), F.max("size").alias("size")))
         found = self.rows.groupBy("doc.source").agg(F.sum(F.col("size") * F.col("copies"))).collect()
@@ -117,35 +117,30 @@ class Mix:
         blocks = [-(-size // block_words) for size in sizes]
         self.blocks = np.array(blocks, np.int64)
         slots = np.array([round(t * b / s) if s else 0 for t, b, s in zip(targets, blocks, sizes)], np.int64)
-        self.sources = self.spark.createDataFrame(
-            [(i, *row) for i, row in enumerate(zip(names, sizes, targets, blocks))],
-            f"source_no int, source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double, blocks long")
+        # from Arrow, as Spark would start further Python workers to read a list
+        self.sources = self.spark.createDataFrame(pa.table({
+            "source_no": pa.array(range(len(names)), pa.int32()), "source": pa.array(names, pa.string()), "source_size": pa.array(sizes, pa.int64()),
+            "target": pa.array(targets, pa.float64()), "blocks": pa.array(blocks, pa.int64())}))
         self.wanted, self.shard_slots, self.seed = slots, shard_slots, seed
 
     def slots(self) -> DataFrame:
         """``shard``, ``source_no``, ``block`` and ``pass`` (how often the source had been used up before) of every slot."""
-        @F.pandas_udf("long")
-        def block(slot: pd.Series, blocks: pd.Series, source: pd.Series) -> pd.Series:
-            seed = source * 1_000_003 + slot // blocks
-            return pd.Series(permuted((slot % blocks).to_numpy(), blocks.to_numpy(), seed.to_numpy()))
-
         wanted, blocks, shard_slots, seed = self.wanted, self.blocks, self.shard_slots, self.seed
         shards = -(-int(wanted.sum()) // shard_slots)
 
-        def draws(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for shard in batch.column("id").to_pylist():
                     first, n = shard_slots_of(shard, shards, wanted, shard_slots, seed)
-                    used = np.flatnonzero(n)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), shard), pa.int32()), pa.array(used, pa.int32()),
-                                                      *(pa.array(v[used]) for v in (first, n, blocks))],
-                                                     ["shard", "source_no", "first", "n", "blocks"])
-
-        drawn = self.spark.range(0, shards, 1, min(max(shards, 1), 10_000)).mapInArrow(
-            draws, "shard int, source_no int, first long, n long, blocks long")
-        slot = drawn.select("shard", "source_no", "blocks", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot"))
-        return slot.select("shard", "source_no", block("slot", "blocks", "source_no").alias("block"),
-                           F.expr("slot div blocks").alias("pass"))
+                    source = np.repeat(np.arange(len(n)), n)
+                    slot = np.arange(len(source)) + np.repeat(first - np.cumsum(n) + n, n)
+                    passes, index = np.divmod(slot, blocks[source])
+                    block = permuted(index, blocks[source], source * 1_000_003 + passes)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(source), shard), pa.int32()), pa.array(source, pa.int32()),
+                                                      pa.array(block), pa.array(passes)], ["shard", "source_no", "block", "pass"])
+
+        return self.spark.range(0, shards, 1, min(max(shards, 1), 10_000)).mapInArrow(
+            deal, "shard int, source_no int, block long, pass long")
 
     def places(self) -> DataFrame:
         """Every document row with its source's figures and ``start``, the words of the source before it.
