@@ -95,17 +95,18 @@ def throttle_replay(rs, period):
 
 
 def allowed_lateness_replay(rows, size, late):
-    """Firings of per-url tumbling windows with allowed lateness, replayed row by row."""
+    """Firings of per-url tumbling windows with allowed lateness, replayed row by row; rows without url only move the time."""
     m, fired, counts, out = None, set(), defaultdict(int), []
     for _, url, t in rows:
         w = (url, t // size)
         end = (t // size + 1) * size
-        if m is not None and end + late <= m:
+        if url is not None and m is not None and end + late <= m:
             m = max(m, t)
             continue
-        counts[w] += 1
-        if w in fired:
-            out.append((w, counts[w]))
+        if url is not None:
+            counts[w] += 1
+            if w in fired:
+                out.append((w, counts[w]))
         m = t if m is None else max(m, t)
         for k in list(counts):
             if k not in fired and (k[1] + 1) * size <= m:
@@ -178,7 +179,7 @@ def test_throttled_stats(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_allowed_lateness_counts(spark, folder):
     base = data_dir(folder)
-    rows = _rows(base, "SELECT click_id, url, epoch_us(ts) FROM click_events WHERE url IS NOT NULL ORDER BY click_id")
+    rows = _rows(base, "SELECT click_id, url, epoch_us(ts) FROM click_events ORDER BY click_id")
     assert_same_rows(spark_rows(lateness.allowed_lateness_counts(spark, base)),
                      allowed_lateness_replay(rows, 5 * S, 5 * S))
 

@@ -6,6 +6,7 @@ import pytest
 
 from compare import data_dir, duck
 from test_oracles import CASES
+from tidemark.operators import timers
 from tidemark.plans import clicks, custom, graph, orders, shoppers
 
 
@@ -73,6 +74,25 @@ def test_changes_rebuild_the_table_of_open_orders(spark):
     assert table == {order: kind for order, kind in latest if kind in ("create", "pay")}
 
 
+def test_throttle_of_a_key_that_never_pauses(spark):
+    """Made-up readings: one key without a pause, in more rows than a bucket holds, next to a quiet one."""
+    rows = [(i, "busy", 130 * i + i * i % 7) for i in range(700)] + [(1000 + i, "quiet", 5000 * i) for i in range(9)]
+    df = spark.createDataFrame(rows, "id long, key string, ms long").selectExpr("id", "key", "timestamp_millis(ms) AS ts")
+    expected = []
+    for key in ("busy", "quiet"):
+        fire = last = None
+        for i, k, ms in rows:
+            if k == key:
+                if fire is not None and ms > fire:
+                    expected.append((fire, last))
+                    fire = None
+                fire, last = fire or ms + 1000, i
+        expected.append((fire, last))
+    for rows_per_bucket in (40, 10_000):
+        fired = timers.period_firings(df, ["key"], "ts", "id", "1 second", rows_per_bucket)
+        assert sorted(map(tuple, fired.selectExpr("unix_millis(fire_ts)", "id").collect())) == sorted(expected)
+
+
 def test_cleaning_twice_changes_nothing(spark):
     job, _ = CASES["behavior_clean"]
     once = job(spark, data_dir("odd"))

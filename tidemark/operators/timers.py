@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.timeexpr import micros, ts_micros
 from tidemark.operators import scan
+from tidemark.session import ensure_checkpoint_dir
 
 SEGMENT = "_seg"
 
@@ -172,15 +173,103 @@ def period_firings(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, p
     ``fire_ts`` added; ``tiebreak`` must be unique across all rows.
 
     A pause longer than ``period`` always finds the timer cleared, so
-    segments are cut there.
+    segments are cut there. Segments of more than ``rows_per_bucket`` rows are cut
+    further, by :func:`_long_period_firings`.
     """
     keys = list(keys)
     period_us = micros(period)
     seg = gap_segments(df.select(*keys, ts, tiebreak), keys, ts, [F.col(ts), F.col(tiebreak)], period,
                        rows_per_bucket)
     compact = seg.select(*keys, SEGMENT, ts_micros(F.col(ts)).alias("_t"), F.col(tiebreak).cast("long").alias("_id"))
-    fired = run_machines(compact, keys, ["_t", "_id"], ["_t", "_id"],
-                         lambda key: _PeriodMachine(key, period_us), "_fire long, _id long")
+    bucket = scan.order_buckets(compact, "_t", rows_per_bucket)
+    if bucket is None:
+        fired = _period_machines(compact, keys, period_us)
+    else:
+        part = [*keys, SEGMENT]
+        limit = int(df.sparkSession.conf.get(scan.ROWS_PER_BUCKET_CONF, None) or rows_per_bucket)
+        long = compact.groupBy(*part).count().where(F.col("count") > limit).drop("count")
+        fired = _period_machines(compact.join(long, part, "left_anti"), keys, period_us).unionByName(
+            _long_period_firings(compact.withColumn("_b", bucket).join(long, part, "left_semi"), part, period_us))
     hits = fired.select(F.col("_id").cast(df.schema[tiebreak].dataType).alias(tiebreak),
                         F.timestamp_micros("_fire").alias("fire_ts"))
     return df.join(hits, on=[tiebreak], how="inner")
+
+
+def _period_machines(rows: DataFrame, keys: Sequence[str], period_us: int) -> DataFrame:
+    return run_machines(rows, keys, ["_t", "_id"], ["_t", "_id"], lambda key: _PeriodMachine(key, period_us), "_fire long, _id long")
+
+
+class _ArmExits(Machine):
+    """From the last row of a bucket to its first: the row beyond the bucket that arms a timer if this one does."""
+
+    def __init__(self, key: tuple):
+        super().__init__(key)
+        self.exits = {}
+
+    def step(self, row: tuple) -> list[tuple]:
+        t, rid, following = row
+        inside = following is not None and following["b"] == self.key[-1]
+        beyond = self.exits[following["id"]] if inside else following and following["id"]
+        self.exits[rid] = beyond
+        return [(*self.key[:-1], t, rid, beyond)]
+
+
+class _ArmChain(Machine):
+    """Follows the exits from bucket to bucket: the first row in each that arms a timer."""
+
+    def __init__(self, key: tuple):
+        super().__init__(key)
+        self.awaited = None
+
+    def step(self, row: tuple) -> list[tuple]:
+        rid, beyond, is_first = row
+        if not is_first and rid != self.awaited:
+            return []
+        self.awaited = beyond
+        return [(rid,)]
+
+
+class _ArmedRows(Machine):
+    """Reports the firing of every row that arms a timer, from the first such row of a bucket on."""
+
+    def __init__(self, key: tuple, period_us: int):
+        super().__init__(key)
+        self.period_us, self.awaited = period_us, None
+
+    def step(self, row: tuple) -> list[tuple]:
+        t, rid, following, last, enters = row
+        if not enters and rid != self.awaited:
+            return []
+        self.awaited = following and following["id"]
+        return [(t + self.period_us, last)]
+
+
+def _long_period_firings(rows: DataFrame, keys: Sequence[str], period_us: int) -> DataFrame:
+    """The firings of segments that never pause, with their buckets ``_b`` in parallel.
+
+    For every row, scans find the row that would arm the next timer if this one arms one, and the last row that its timer
+    reports. Each bucket then tells where a chain of timers leaves it for every row at which one may enter; these
+    few rows are chained per key, and the buckets are run from the entries found.
+    """
+    row = F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"), F.col("_b").alias("b"))
+    own = rows.select(*keys, F.col("_t").alias("_at"), F.lit(0).alias("_kind"), row.alias("_row"), F.lit(None).cast("struct<t:bigint,id:bigint,b:bigint>").alias("_of"))
+    timer = rows.select(*keys, (F.col("_t") + period_us).alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("struct<t:bigint,id:bigint,b:bigint>").alias("_row"), row.alias("_of"))
+    both = own.unionByName(timer).withColumn("_back", -F.col("_at"))
+    seen = scan.running(both, keys, [F.col("_at"), F.col("_kind")], [("_last", "max", F.col("_row"))], scan.order_buckets(both, "_at"))
+    seen = scan.running(seen, keys, [F.col("_back"), -F.col("_kind")], [("_next", "min", F.col("_row"))], scan.order_buckets(both, "_back"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    arms = seen.where("_kind = 1").select(*keys, F.col("_of.t").alias("_t"), F.col("_of.id").alias("_id"), F.col("_of.b").alias("_b"),
+                                          "_next", F.col("_last.id").alias("_reported")).checkpoint()
+
+    names, part = [f"_k{i}" for i in range(len(keys))], [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    types = ", ".join(f"{n} {arms.schema[k].dataType.simpleString()}" for n, k in zip(names, keys))
+    buckets = arms.select(*part, F.col("_b").alias(SEGMENT), "_t", "_id", (-F.col("_t")).alias("_back_t"), (-F.col("_id")).alias("_back_id"), "_next", "_reported")
+    exits = run_machines(buckets, names, ["_back_t", "_back_id"], ["_t", "_id", "_next"], _ArmExits, f"{types}, _t long, _id long, _beyond long")
+    first = arms.groupBy(*part).agg(F.min(F.struct("_t", "_id")).alias("_f")).select(F.col("_f._id").alias("_id"), F.lit(True).alias("_first"))
+    entries = first.unionByName(arms.where("_next.b <> _b").select(F.col("_next.id").alias("_id"), F.lit(False).alias("_first"))) \
+        .groupBy("_id").agg(F.max("_first").alias("_first"))
+    chained = run_machines(exits.join(entries, "_id").withColumn(SEGMENT, F.lit(0).cast("long")), names, ["_t", "_id"],
+                           ["_id", "_beyond", "_first"], _ArmChain, "_id long").withColumn("_enters", F.lit(True))
+    marked = buckets.join(chained, "_id", "left").withColumn("_enters", F.coalesce("_enters", F.lit(False)))
+    return run_machines(marked, names, ["_t", "_id"], ["_t", "_id", "_next", "_reported", "_enters"],
+                        lambda key: _ArmedRows(key, period_us), "_fire long, _id long")

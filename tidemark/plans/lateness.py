@@ -87,11 +87,12 @@ def allowed_lateness_counts(spark: SparkSession, base_dir: str, size: str = "5 s
                             allowed: str = "5 seconds", out_dir: str | None = None) -> DataFrame:
     """Per-URL tumbling windows with allowed lateness: on-time firing, one re-firing per late row.
 
-    Rows later than the allowed lateness are written to ``<out>/diverted``.
+    Rows later than the allowed lateness are written to ``<out>/diverted``. Clicks without a url are not
+    counted, but tell the time like any other.
     """
     out = out_dir or output_dir(spark, "allowed_lateness_counts")
-    clicks = _clicks(spark, base_dir).where(F.col("url").isNotNull()).select("click_id", "url", "ts")
-    firings, diverted = lateness.allowed_lateness(clicks, ["url"], "ts", "click_id", size, allowed)
+    clicks = _clicks(spark, base_dir).select("click_id", "url", "ts")
+    firings, diverted = lateness.allowed_lateness(clicks, ["url"], "ts", "click_id", size, allowed, F.col("url").isNotNull())
     diverted.select("click_id", "url", "ts").write.parquet(f"{out}/diverted")
     return firings
 
