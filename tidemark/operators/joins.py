@@ -60,7 +60,8 @@ def _signed_micros(duration: str | int) -> int:
 _OPEN_END = -(1 << 62)
 
 
-def control_filter(events: DataFrame, control: DataFrame, value: str, ts: str, control_order: str) -> DataFrame:
+def control_filter(events: DataFrame, control: DataFrame, value: str, ts: str, control_order: str,
+                   rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Events whose ``value`` equals the control value in force at the event's ``ts``.
 
     A control row holds from its ``ts`` until the next control row in (``ts``, ``control_order``) order; at
@@ -74,7 +75,7 @@ def control_filter(events: DataFrame, control: DataFrame, value: str, ts: str, c
         return events.limit(0)
     width = max(micros("1 hour"), (last - first) // 100_000)
     following = scan.neighbors(control.select(value, ts, control_order), [], [F.col(ts), F.col(control_order)], [ts],
-                               scan.order_buckets(control, ts), leads=1)
+                               scan.order_buckets(control, ts, rows_per_bucket), leads=1)
     start, end = ts_micros(F.col(ts)), ts_micros(F.col(f"lead1_{ts}"))
     slots = F.when(end.isNull(), F.array(F.lit(_OPEN_END))).when(end > start, F.sequence(floor_div(start, width), floor_div(end - 1, width)))
     held = following.where((F.col(value) != "") & F.col(ts).isNotNull()).select(
