@@ -31,6 +31,10 @@ def _by_key(rows):
 def reconcile_replay(base):
     rows = _rows(base, "SELECT order_id, epoch_us(ts), 0, payment_id FROM app_payments UNION ALL "
                        "SELECT order_id, epoch_us(ts), 1, receipt_id FROM wallet_receipts")
+    return reconciled(rows)
+
+
+def reconciled(rows):
     out = []
     for order, rs in _by_key(rows).items():
         rs.sort(key=lambda r: (r[1], r[2], r[3]))
@@ -60,6 +64,10 @@ def reconcile_replay(base):
 def rise_replay(base):
     rows = _rows(base, "SELECT sensor_id, epoch_us(ts), reading_id, temperature FROM sensor_readings "
                        "WHERE temperature IS NOT NULL AND NOT isnan(temperature)")
+    return risen(rows)
+
+
+def risen(rows):
     out = []
     for sensor, rs in _by_key(rows).items():
         rs.sort(key=lambda r: (r[1], r[2]))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import floor_to, micros, ts_micros
-from tidemark.operators import joins, timers
+from tidemark.operators import joins, scan
 from tidemark.operators.transforms import union_all
 from tidemark.session import output_dir
 from tidemark.sources.tables import read_table
@@ -66,72 +66,39 @@ SELECT 'app' AS feed, payment_id AS id, order_id, event_type, ts FROM app_paymen
 UNION ALL SELECT 'wallet', receipt_id, order_id, event_type, ts FROM wallet_receipts
 """
 
-RECONCILE_SCHEMA = ("order_id string, outcome string, first_side string, payment_id long, receipt_id long, "
-                    "app_ts long, wallet_ts long")
-
-
-class ReconcileMachine(timers.Machine):
-    """Payment matching for one order (rows in time order, app first, then id; times in microseconds).
-
-    Shared by the batch job and the streaming job.
-    """
-
-    def __init__(self, key: tuple, window_us: int):
-        super().__init__(key)
-        self.window_us = window_us
-        self.pending = None
-
-    def _emit(self, outcome, first, app, wallet):
-        return (self.key[0], outcome, first, app[1] if app else None, wallet[1] if wallet else None,
-                app[0] if app else None, wallet[0] if wallet else None)
-
-    def _expire(self, p):
-        return self._emit("app_only", APP, p, None) if p[2] == 0 else self._emit("wallet_only", WALLET, None, p)
-
-    def step(self, row: tuple) -> list[tuple]:
-        t, side, rid = row
-        out = []
-        p = self.pending
-        if p is not None and t > p[0] + self.window_us:
-            out.append(self._expire(p))
-            p = None
-        if p is None or p[2] == side:
-            self.pending = (t, rid, side)
-        else:
-            app, wallet = (p, (t, rid, side)) if p[2] == 0 else ((t, rid, side), p)
-            out.append(self._emit("matched", APP if p[2] == 0 else WALLET, app, wallet))
-            self.pending = None
-        return out
-
-    def finish(self) -> list[tuple]:
-        out = [self._expire(self.pending)] if self.pending is not None else []
-        self.pending = None
-        return out
-
-    def deadline(self) -> int | None:
-        return None if self.pending is None else self.pending[0] + self.window_us
-
-
 def reconcile(app: DataFrame, wallet: DataFrame, within: str | int = "5 seconds") -> DataFrame:
     """Match app payments with wallet receipts of the same order within ``within``.
 
     Per order, both feeds merge in time order (app first at equal times, then
     smaller id) and at most one row waits: a row of the other side within
     ``within`` of it matches it, a row of its own side replaces it, and
-    otherwise it expires as ``app_only`` / ``wallet_only``. A pause longer
-    than ``within`` always finds nothing waiting, so each order's rows are cut
-    there into independent segments that run in parallel.
+    otherwise it expires as ``app_only`` / ``wallet_only``.
+
+    Only the row just before can be waiting. After a pause longer than
+    ``within`` or a second row of one side, the current row waits whatever came
+    before, so from there on every second row matches the one before it. Scans
+    count these rows, and an order that never pauses spreads over many tasks.
     """
     window_us = micros(within)
     rows = union_all(
-        app.select("order_id", F.lit(0).alias("_side"), F.col("payment_id").alias("_id"), "ts"),
-        wallet.select("order_id", F.lit(1).alias("_side"), F.col("receipt_id").alias("_id"), "ts"))
-    seg = timers.gap_segments(rows, ["order_id"], "ts", [F.col("ts"), F.col("_side"), F.col("_id")], within)
-    compact = seg.select("order_id", timers.SEGMENT, ts_micros(F.col("ts")).alias("_t"), "_side", "_id")
-    out = timers.run_machines(compact, ["order_id"], ["_t", "_side", "_id"], ["_t", "_side", "_id"],
-                              lambda key: ReconcileMachine(key, window_us), RECONCILE_SCHEMA)
-    return out.select("order_id", "outcome", "first_side", "payment_id", "receipt_id",
-                      F.timestamp_micros("app_ts").alias("app_ts"), F.timestamp_micros("wallet_ts").alias("wallet_ts"))
+        app.select("order_id", F.lit(0).alias("_side"), F.col("payment_id").alias("_id"), ts_micros(F.col("ts")).alias("_t")),
+        wallet.select("order_id", F.lit(1).alias("_side"), F.col("receipt_id").alias("_id"), ts_micros(F.col("ts")).alias("_t")))
+    keys, order, bucket = ["order_id"], ["_t", "_side", "_id"], scan.order_buckets(rows, "_t")
+    near = scan.neighbors(rows, keys, order, order, bucket, lags=1, leads=1, position="_place")
+    waits_anyway = F.col("lag1__t").isNull() | (F.col("_t") - F.col("lag1__t") > window_us) | (F.col("_side") == F.col("lag1__side"))
+    run = scan.running(near, keys, order, [("_from", "max", F.when(waits_anyway, F.col("_place")))], bucket)
+    matched = (F.col("_place") - F.col("_from")) % 2 == 1
+    expired = ~matched & (F.col("lead1__t").isNull() | (F.col("lead1__t") - F.col("_t") > window_us))
+
+    def of(side: int, column: str) -> Column:
+        return F.when(F.col("_side") == side, F.col(column)).when(matched, F.col(f"lag1_{column}"))
+
+    first = F.when(matched, F.col("lag1__side")).otherwise(F.col("_side"))
+    side = F.when(first == 0, APP).otherwise(WALLET)
+    return run.where(matched | expired).select(
+        "order_id", F.when(matched, "matched").otherwise(F.concat(side, F.lit("_only"))).alias("outcome"), side.alias("first_side"),
+        of(0, "_id").alias("payment_id"), of(1, "_id").alias("receipt_id"),
+        F.timestamp_micros(of(0, "_t")).alias("app_ts"), F.timestamp_micros(of(1, "_t")).alias("wallet_ts"))
 
 
 def payment_reconcile(spark: SparkSession, base_dir: str, within: str = "5 seconds",

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import floor_div, floor_to, micros, ts_micros
-from tidemark.operators import timers
+from tidemark.operators import scan, timers
 from tidemark.sources.tables import read_table
 
 
@@ -55,23 +54,29 @@ def rise_alerts(readings: DataFrame, hold: str | int = "1 second", forget_after_
 
     A strict rise over the previous reading arms a timer unless one is
     pending; a strict fall cancels it; when it fires the previous value is
-    forgotten (with ``forget_after_alert=False`` it is kept). A reading more
-    than ``hold`` after the previous one that does not rise over it leaves
-    the machine in the same state whatever happened before (no timer
-    pending, its own value remembered), so sensors are cut into independent
-    segments there.
+    forgotten (with ``forget_after_alert=False`` it is kept).
+
+    After a fall no timer is pending, and neither is one when an equal value comes
+    more than ``hold`` after the last rise. Sensors are cut into independent
+    segments there, so a segment ends when the temperature stops climbing, and a
+    sensor that never pauses spreads over many tasks. A reading within
+    ``hold`` before the next segment is left out: a timer that it arms is cancelled.
     """
     hold_us = micros(hold)
     kept = readings.where(F.col("temperature").isNotNull() & ~F.isnan("temperature")) \
-        .select("sensor_id", "reading_id", "ts", "temperature")
-    seg = timers.segments(
-        kept, ["sensor_id"], "ts", [F.col("ts"), F.col("reading_id")], ["ts", "temperature"],
-        lambda prev: (ts_micros(F.col("ts")) - ts_micros(prev("ts")) > F.lit(hold_us))
-        & (F.col("temperature") <= prev("temperature")))
-    compact = seg.select("sensor_id", timers.SEGMENT, ts_micros(F.col("ts")).alias("_t"),
-                         F.col("reading_id").alias("_id"), F.col("temperature").alias("_v"))
-    out = timers.run_machines(compact, ["sensor_id"], ["_t", "_id"], ["_t", "_id", "_v"],
-                              lambda key: RiseMachine(key, hold_us, forget_after_alert),
+        .select("sensor_id", ts_micros(F.col("ts")).alias("_t"), F.col("reading_id").alias("_id"), F.col("temperature").alias("_v"))
+    keys, order, bucket = ["sensor_id"], ["_t", "_id"], scan.order_buckets(kept, "_t")
+    before = F.col("lag1__v")
+    rows = scan.neighbors(kept, keys, order, ["_v"], bucket, lags=1)
+    rows = scan.running(rows, keys, order, [("_rise", "max", F.when(F.col("_v") > before, F.col("_t")))], bucket)
+    at_rest = F.coalesce(F.col("_t") - F.col("_rise") > hold_us, F.lit(True))
+    starts = before.isNull() | (F.col("_v") < before) | ((F.col("_v") == before) & at_rest)
+    rows = rows.withColumn("_start", F.when(starts, F.col("_t")))
+    rows = scan.running(rows, keys, order, [(timers.SEGMENT, "max", F.col("_start"))], bucket)
+    rows = scan.running(rows, keys, [F.desc(c) for c in order], [("_end", "min", F.col("_start"))],
+                        None if bucket is None else -bucket, inclusive=False)
+    out = timers.run_machines(rows.where(F.col("_end").isNull() | (F.col("_t") + hold_us < F.col("_end"))), keys, order,
+                              ["_t", "_id", "_v"], lambda key: RiseMachine(key, hold_us, forget_after_alert),
                               "sensor_id string, alert_ts long, armed_id long")
     return out.select("sensor_id", F.timestamp_micros("alert_ts").alias("alert_ts"), "armed_id")
 
@@ -96,8 +101,6 @@ def throttled_latest(spark: SparkSession, base_dir: str, period: str = "3 second
     return fired.select("sensor_id", "fire_ts", "reading_id", "temperature")
 
 
-
-
 SENTINEL = -999.0
 
 

@@ -9,13 +9,55 @@ from tidemark.functions.timeexpr import micros
 from tidemark.sources.tables import stream_table
 from tidemark.streaming import sinks
 from tidemark.operators.timers import Machine
-from tidemark.plans.payments import ReconcileMachine
+from tidemark.plans.payments import APP, WALLET
 from tidemark.streaming.stateful import run_keyed
 
 OUTCOME_SCHEMA = ("order_id string, outcome string, first_side string, payment_id long, receipt_id long, "
                   "app_us long, wallet_us long")
 
 
+class ReconcileMachine(Machine):
+    """Payment matching for one order (rows in time order, app first, then id; times in microseconds).
+
+    It follows the rule of :func:`tidemark.plans.payments.reconcile`.
+    """
+
+    def __init__(self, key: tuple, window_us: int):
+        super().__init__(key)
+        self.window_us = window_us
+        self.pending = None
+
+    def _emit(self, outcome, first, app, wallet):
+        return (self.key[0], outcome, first, app[1] if app else None, wallet[1] if wallet else None,
+                app[0] if app else None, wallet[0] if wallet else None)
+
+    def _expire(self, p):
+        return self._emit("app_only", APP, p, None) if p[2] == 0 else self._emit("wallet_only", WALLET, None, p)
+
+    def step(self, row: tuple) -> list[tuple]:
+        t, side, rid = row
+        out = []
+        p = self.pending
+        if p is not None and t > p[0] + self.window_us:
+            out.append(self._expire(p))
+            p = None
+        if p is None or p[2] == side:
+            self.pending = (t, rid, side)
+        else:
+            app, wallet = (p, (t, rid, side)) if p[2] == 0 else ((t, rid, side), p)
+            out.append(self._emit("matched", APP if p[2] == 0 else WALLET, app, wallet))
+            self.pending = None
+        return out
+
+    def finish(self) -> list[tuple]:
+        out = [self._expire(self.pending)] if self.pending is not None else []
+        self.pending = None
+        return out
+
+    def deadline(self) -> int | None:
+        return None if self.pending is None else self.pending[0] + self.window_us
+
+
 def _payments(spark: SparkSession, app_source: str, wallet_source: str, max_files: int | None,
               delay: str) -> DataFrame:
     app = stream_table(spark, app_source, "app_payments", max_files).select(
