@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from tidemark.plans import clicks as click_jobs
 from tidemark.plans import feed, lateness, logins, orders, sensors
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import alerts, behavior, clicks, followups, payments, words
+from tidemark.streaming.stateful import run_keyed
 
 
 def _feed(df, order, dest, chunks, total, fmt="parquet", keep=None):
@@ -221,3 +222,15 @@ def test_follow_ups_survive_a_stop(spark):
     ids = {r.click_id for r in clicks_in.select("click_id").collect()}
     assert got.count() == len(seen) == 2 * len(ids)
     assert all((seen["followup", i] - seen["row", i]).total_seconds() >= 3 for i in ids)
+
+
+def test_many_keys_share_few_groups(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-stream-")
+    logins = spark.range(2000).select(F.col("id").alias("login_id"), F.col("id").cast("string").alias("user_id"), F.lit("fail").alias("status"),
+                                      F.timestamp_seconds("id").alias("ts"))
+    logins.coalesce(1).write.parquet(f"{root}/in")
+    rows = stream_table(spark, f"{root}/in", "login_events").withWatermark("ts", "1 hour").withColumn("t", F.unix_micros("ts"))
+    kept = run_keyed(rows, ["user_id"], ["t"], ["t", "login_id", "status"], alerts._FailedRun, "user_id string", shards=16)
+    query = kept.writeStream.format("noop").option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) == 16
