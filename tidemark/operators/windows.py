@@ -7,6 +7,7 @@ reruns give the same answer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,11 @@ def tumbling_count(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
             .select(*keys, "window_start", plus(F.col("window_start"), size).alias("window_end"), name))
 
 
+def spread_tasks(rows: DataFrame, rows_per_task: int = 250_000) -> int:
+    """How many tasks spread the slice counts of ``rows`` over their windows, so that a task's share doesn't grow with the table."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+
+
 def sliding_count(df: DataFrame, keys: Sequence[str], ts: str, size: str | int, slide: str | int,
                   name: str = "cnt") -> DataFrame:
     """Rows per key in windows of ``size`` sliding by ``slide``.
@@ -48,7 +54,7 @@ def sliding_count(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
     if keys:
         # Slice counts are few per key (one per non-empty slice), so placing them by key alone is
         # safe even for a hot key, and lets the spread and the window sums run without a shuffle.
-        slices = slices.repartition(*keys)
+        slices = slices.repartition(spread_tasks(df), *keys)
     spread = slices.select(*keys, "_c", F.explode(F.sequence(F.col("_slice") - F.lit(per - 1), F.col("_slice")))
                            .alias("_w"))
     return (spread.groupBy(*keys, "_w").agg(F.sum("_c").alias(name))
