@@ -109,3 +109,24 @@ def test_large_integers_stay_exact_next_to_nulls(spark):
     folded = udf.running_reduce(df, ["k"], "n", "v", lambda a, b: a + b, "long")
     assert [r.reduced for r in folded.orderBy("n").collect()] == [big, big, big + 1]
     assert [r.v for r in udf.flat_map(df, lambda row: [(row["v"],)], "v long").collect()] == [big, None, 1]
+
+
+def test_window_aggregate_ships_accumulators_before_they_pile_up(spark):
+    class Live:
+        count = 0
+
+    class Accumulator(list):
+        """Holds how many accumulators were live when it was made; being pickled ends its own life."""
+
+        def __init__(self):
+            Live.count += 1
+            super().__init__([Live.count])
+
+        def __reduce__(self):
+            Live.count -= 1
+            return list, (tuple(self),)
+
+    df = spark.range(0, 60_000, numPartitions=1).select(F.lit("k").alias("k"), F.timestamp_seconds("id").alias("ts"))
+    out = udf.window_aggregate(df, ["k"], "ts", "1 second", Accumulator, lambda acc, row: acc, lambda a, b: a,
+                               lambda acc: (acc[0],), "live long")
+    assert out.count() == 60_000 and out.agg(F.max("live")).first()[0] <= 20_000

@@ -136,7 +136,7 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: str, value: str,
 
 def window_aggregate(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
                      create: Callable[[], Any], add: Callable[[Any, dict], Any], merge: Callable[[Any, Any], Any],
-                     result: Callable[[Any], tuple], schema: str, held: int = 100_000) -> DataFrame:
+                     result: Callable[[Any], tuple], schema: str, held: int = 10_000) -> DataFrame:
     """Tumbling-window aggregation with a user accumulator (create, add, merge, result).
 
     Each input partition folds its rows into one accumulator per (key,
