@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.sources import lines, rows, topic
 
@@ -19,6 +20,17 @@ def test_file_topic_round_trip_keeps_values_exactly(spark):
     assert sorted(r.value for r in spark.read.parquet(path).collect()) == sorted(values)
 
 
+def test_behaviour_lines_are_judged_whole_and_kept_verbatim(spark):
+    # made-up log lines for the test; the last number is the smallest that 64 bits hold
+    good = ["1,2,3,pv,100", ",,,,-5", " 1,2\n,é,pv ,9223372036854"]
+    bad = [None, "", "1,2,3,pv", "1,2,3,pv,100,", "1,2,3,pv,100\n", "1,2,3,pv,-", "1,2,3,pv,9223372036855", "1,2,3,pv,-9223372036854775808"]
+    parsed = lines.parse_behavior(spark.createDataFrame([(v,) for v in good + bad], "value string"))
+    got = lines.behavior_rows(parsed).select("user_id", "item_id", "category_id", "behavior", F.unix_seconds("ts").cast("string")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(tuple(v.split(",")) for v in good)
+    rejected = {r.line: r.reason for r in lines.rejected_lines(parsed).collect()}
+    assert rejected.keys() == set(bad) and rejected[bad[-1]] == "epoch seconds out of range"
+
+
 def test_text_lines_split_on_newline_only(spark):
     folder = tempfile.mkdtemp(prefix="tidemark-text-")
     with open(os.path.join(folder, "part.txt"), "w", newline="") as f:

@@ -18,6 +18,9 @@ BEHAVIOR_FIELDS = ("user_id", "item_id", "category_id", "behavior", "ts")
 # trailing carriage return or newline does not pass.
 _EPOCH_SECONDS = r"^-?[0-9]+\z"
 
+# Four fields of any text, then epoch seconds.
+_VALID_LINE = r"^(?:[^,]*+,){4}-?[0-9]+\z"
+
 # Largest magnitude of epoch seconds a microsecond timestamp can hold.
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
 
@@ -31,26 +34,28 @@ def epoch_seconds_text_ok(text: Column) -> Column:
     return F.coalesce(text.rlike(_EPOCH_SECONDS), F.lit(False))
 
 
+def _seconds_fit(text: Column) -> Column:
+    return F.coalesce(text.try_cast("long").between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.lit(False))
+
+
 def parse_behavior_line(line: Column) -> Column:
     """A struct of the five typed fields plus ``valid`` (boolean, never null).
 
-    ``ts`` is a timestamp; invalid lines have null fields.
+    ``ts`` is a timestamp; invalid lines have null fields. Fields are found by
+    their commas, as Spark would split the line anew for each use of an array.
     """
-    parts = split_fields(line)
-    seconds = F.get(parts, 4).try_cast("long")
-    valid = (line.isNotNull() & (F.size(parts) == 5) & epoch_seconds_text_ok(F.get(parts, 4))
-             & seconds.isNotNull() & (F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS)))
-    valid = F.coalesce(valid, F.lit(False))
+    seconds = F.substring_index(line, ",", -1)
+    valid = F.coalesce(line.rlike(_VALID_LINE), F.lit(False)) & _seconds_fit(seconds)
 
     def field(i: int) -> Column:
-        return F.when(valid, F.get(parts, i))
+        return F.when(valid, F.substring_index(F.substring_index(line, ",", i + 1), ",", -1))
 
     return F.struct(
         field(0).alias("user_id"),
         field(1).alias("item_id"),
         field(2).alias("category_id"),
         field(3).alias("behavior"),
-        F.when(valid, F.timestamp_seconds(seconds)).alias("ts"),
+        F.when(valid, F.timestamp_seconds(seconds.try_cast("long"))).alias("ts"),
         valid.alias("valid"),
     )
 
@@ -62,6 +67,4 @@ def reject_reason(line: Column) -> Column:
             .when(line == "", "empty line")
             .when(F.size(parts) != 5, F.concat(F.lit("expected 5 fields, got "), F.size(parts).cast("string")))
             .when(~epoch_seconds_text_ok(F.get(parts, 4)), "fifth field is not epoch seconds")
-            .when(F.get(parts, 4).try_cast("long").isNull()
-                  | (F.abs(F.get(parts, 4).try_cast("long")) > F.lit(_MAX_EPOCH_SECONDS)),
-                  "epoch seconds out of range"))
+            .when(~_seconds_fit(F.get(parts, 4)), "epoch seconds out of range"))
