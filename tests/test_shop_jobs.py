@@ -93,6 +93,16 @@ def test_throttle_of_a_key_that_never_pauses(spark):
         assert sorted(map(tuple, fired.selectExpr("unix_millis(fire_ts)", "id").collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("rows_per_bucket", [3, 10_000])
+def test_throttle_of_repeated_rows_and_rows_without_a_key(spark, rows_per_bucket):
+    rows = [(i, "a" if i % 2 else None, 400 * i) for i in range(12)]
+    df = spark.createDataFrame([*rows, rows[3], rows[4]], "id long, key string, ms long").selectExpr("id", "key", "timestamp_millis(ms) AS ts")
+    throttled = lambda rows: [tuple(r) for r in timers.period_firings(rows, ["key"], "ts", "id", "1 second", rows_per_bucket)
+                              .selectExpr("key", "unix_millis(fire_ts)", "id").orderBy("id").collect()]
+    assert throttled(df) == [(None, 1000, 2), ("a", 1400, 3), ("a", 1400, 3), (None, 2600, 6), ("a", 3000, 7), (None, 4200, 10), ("a", 4600, 11)]
+    assert throttled(df.limit(0)) == []
+
+
 def test_cleaning_twice_changes_nothing(spark):
     job, _ = CASES["behavior_clean"]
     once = job(spark, data_dir("odd"))

@@ -9,7 +9,7 @@ from compare import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 from test_machines import reconcile_replay, reconciled, rise_replay, risen
 from test_oracles import CASES
 from tidemark.operators.scan import ROWS_PER_BUCKET_CONF
-from tidemark.plans import payments, sensors
+from tidemark.plans import feed, payments, sensors
 
 SCANNED = ["click_sessions", "arrival_click_sessions", "running_page_views", "click_count_changelog",
            "control_filtered_clicks", "watermark_trace", "late_rows_side_output", "window_late_rows",
@@ -32,6 +32,12 @@ def test_scanned_jobs_with_tiny_buckets(tiny_buckets, name):
     assert_same_rows(spark_rows(job(tiny_buckets, base)), duck_rows(duck(base), sql))
 
 
+def test_throttled_statistics_of_many_buckets_read_the_feed_once_per_step(tiny_buckets):
+    """Local and earlier statistics, the timers each bucket leaves pending, and the firings."""
+    fired = feed.throttled_stats(tiny_buckets, data_dir("sf0.001"))
+    assert fired._jdf.queryExecution().optimizedPlan().toString().count("Relation [") <= 4
+
+
 def test_reconcile_with_tiny_buckets(tiny_buckets):
     base = data_dir("odd")
     got = payments.payment_reconcile(tiny_buckets, base).select(

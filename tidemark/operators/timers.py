throttled_stats: follow timers through buckets of time in two passes

Symptom: beyond a million rows the throttle timers cost far more per row: from 0.5 to 5 million feed rows, CPU seconds grew 14 times and shuffle 27 times.
Evidence: 5 million rows were scanned 13 times. Every step that cut busy producers computed the running statistics and the pauses again, and rows were doubled to find the next timer.
Fix: each bucket of time tells which timer it leaves pending, these few rows are chained per producer, and the buckets then run in parallel. The timers read only producer, time and number; the statistics are joined at the end. throttled_latest uses the same operator.
Effect: at 1 GB of input CPU 768 -> 343 s, shuffle 1.27 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.45 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 285 -> 92 MB; at 6 GB of input CPU 3029 -> 1137 s, shuffle 7.68 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.68 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 940 -> 369 MB; with hot keys, at 1 GB of input CPU 606 -> 371 s, shuffle 1.27 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.45 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 285 -> 92 MB.

@@ -15,7 +15,9 @@ so finding them is itself parallel for hot keys.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,6 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.timeexpr import micros, ts_micros
 from tidemark.operators import scan
-from tidemark.session import ensure_checkpoint_dir
 
 SEGMENT = "_seg"
 
@@ -163,7 +164,7 @@ class _PeriodMachine(Machine):
 
 
 def period_firings(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, period: str | int,
-                   rows_per_bucket: int = 1_000_000) -> DataFrame:
+                   rows_per_bucket: int = 1_000_000, report: DataFrame | None = None) -> DataFrame:
     """Throttle timers: per key, a row arms a timer at ``ts + period`` unless one is pending.
 
     When it fires, the latest row with ``ts`` at or before the fire time (in
@@ -172,104 +173,118 @@ def period_firings(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, p
     Pending timers fire at the end of input. Returns that row, whole, with
     ``fire_ts`` added; ``tiebreak`` must be unique across all rows.
 
+    The timers read ``df`` more than once. When the columns to return take work, pass them as
+    ``report``, a table with the same ``tiebreak`` values: it is read once, for the rows returned.
+
     A pause longer than ``period`` always finds the timer cleared, so
-    segments are cut there. Segments of more than ``rows_per_bucket`` rows are cut
-    further, by :func:`_long_period_firings`.
+    segments are cut there. An input of more than ``rows_per_bucket`` rows is cut
+    into buckets instead, by :func:`_bucket_firings`.
     """
     keys = list(keys)
     period_us = micros(period)
-    seg = gap_segments(df.select(*keys, ts, tiebreak), keys, ts, [F.col(ts), F.col(tiebreak)], period,
-                       rows_per_bucket)
-    compact = seg.select(*keys, SEGMENT, ts_micros(F.col(ts)).alias("_t"), F.col(tiebreak).cast("long").alias("_id"))
-    bucket = scan.order_buckets(compact, "_t", rows_per_bucket)
+    times = df.select(*keys, ts, tiebreak)
+    bucket = scan.order_buckets(times, ts, rows_per_bucket)
     if bucket is None:
-        fired = _period_machines(compact, keys, period_us)
+        times = gap_segments(times, keys, ts, [F.col(ts), F.col(tiebreak)], period, rows_per_bucket)
     else:
-        part = [*keys, SEGMENT]
-        limit = int(df.sparkSession.conf.get(scan.ROWS_PER_BUCKET_CONF, None) or rows_per_bucket)
-        long = compact.groupBy(*part).count().where(F.col("count") > limit).drop("count")
-        fired = _period_machines(compact.join(long, part, "left_anti"), keys, period_us).unionByName(
-            _long_period_firings(compact.withColumn("_b", bucket).join(long, part, "left_semi"), part, period_us))
+        times = times.withColumn(SEGMENT, bucket)
+    compact = times.select(*keys, SEGMENT, ts_micros(F.col(ts)).alias("_t"), F.col(tiebreak).cast("long").alias("_id"))
+    fired = (_period_machines if bucket is None else _bucket_firings)(compact, keys, period_us)
     hits = fired.select(F.col("_id").cast(df.schema[tiebreak].dataType).alias(tiebreak),
                         F.timestamp_micros("_fire").alias("fire_ts"))
-    return df.join(hits, on=[tiebreak], how="inner")
+    return (df if report is None else report).join(hits, on=[tiebreak], how="inner")
 
 
 def _period_machines(rows: DataFrame, keys: Sequence[str], period_us: int) -> DataFrame:
     return run_machines(rows, keys, ["_t", "_id"], ["_t", "_id"], lambda key: _PeriodMachine(key, period_us), "_fire long, _id long")
 
 
-class _ArmExits(Machine):
-    """From the last row of a bucket to its first: the row beyond the bucket that arms a timer if this one does."""
+class _PeriodExits(Machine):
+    """Runs a bucket's timers from every time at which the first one may be armed, and tells what each run leaves pending.
 
-    def __init__(self, key: tuple):
+    A timer of an earlier bucket fires within a period of this bucket's first row, and the next row after it arms
+    the first timer here. Runs that arm a timer at the same row are equal from there on and are followed as one.
+    """
+
+    def __init__(self, key: tuple, period_us: int):
         super().__init__(key)
-        self.exits = {}
+        self.period_us = period_us
+        self.runs = deque()  # (pending fire time, times at which such a run may start), the next to fire first
+        self.fired_by = self.now = self.last = None
 
     def step(self, row: tuple) -> list[tuple]:
-        t, rid, following = row
-        inside = following is not None and following["b"] == self.key[-1]
-        beyond = self.exits[following["id"]] if inside else following and following["id"]
-        self.exits[rid] = beyond
-        return [(*self.key[:-1], t, rid, beyond)]
+        t, self.last = row
+        if t == self.now:
+            return []
+        if self.now is None:
+            self.fired_by = t + self.period_us
+        starts = [t] if self.now is None or self.now < self.fired_by else []
+        self.now = t
+        while self.runs and self.runs[0][0] < t:
+            fewer, starts = sorted((starts, self.runs.popleft()[1]), key=len)
+            starts.extend(fewer)
+        if starts:
+            self.runs.append((t + self.period_us, starts))
+        return []
+
+    def finish(self) -> list[tuple]:
+        exits = sorted((start, fire) for fire, starts in self.runs for start in starts)
+        return [(*self.key, max(run)[0], fire, self.last) for fire, run in groupby(exits, key=lambda e: e[1])]
 
 
-class _ArmChain(Machine):
-    """Follows the exits from bucket to bucket: the first row in each that arms a timer."""
+class _PeriodEntries(Machine):
+    """Chains the buckets of one key: the timer pending where each of them starts, and the last row before it."""
 
     def __init__(self, key: tuple):
         super().__init__(key)
-        self.awaited = None
+        self.bucket = self.entry = self.pending = self.last = None
 
     def step(self, row: tuple) -> list[tuple]:
-        rid, beyond, is_first = row
-        if not is_first and rid != self.awaited:
-            return []
-        self.awaited = beyond
-        return [(rid,)]
+        bucket, start, fire, last = row
+        found = []
+        if bucket != self.bucket:
+            found = self._found(True)
+            self.bucket, self.entry = bucket, (self.pending, self.last)
+        entered = self.entry[0]
+        if self.pending == entered and (entered is None or start > entered):
+            self.pending = fire
+        self.last = last
+        return found
 
+    def finish(self) -> list[tuple]:
+        return self._found(False)
 
-class _ArmedRows(Machine):
-    """Reports the firing of every row that arms a timer, from the first such row of a bucket on."""
+    def _found(self, goes_on: bool) -> list[tuple]:
+        return [] if self.bucket is None else [(*self.key[:-1], self.bucket, *self.entry, goes_on)]
 
-    def __init__(self, key: tuple, period_us: int):
-        super().__init__(key)
-        self.period_us, self.awaited = period_us, None
+
+class _BucketPeriodMachine(_PeriodMachine):
+    """Takes over the pending timer with its first row, and leaves its own to the key's next bucket if there is one."""
+
+    goes_on = False
 
     def step(self, row: tuple) -> list[tuple]:
-        t, rid, following, last, enters = row
-        if not enters and rid != self.awaited:
-            return []
-        self.awaited = following and following["id"]
-        return [(t + self.period_us, last)]
+        t, rid, fire, goes_on = row
+        if goes_on is None:
+            return super().step((t, rid))
+        self.fire, self.last, self.goes_on = fire, rid, goes_on
+        return []
+
+    def finish(self) -> list[tuple]:
+        return [] if self.goes_on else super().finish()
 
 
-def _long_period_firings(rows: DataFrame, keys: Sequence[str], period_us: int) -> DataFrame:
-    """The firings of segments that never pause, with their buckets ``_b`` in parallel.
+def _bucket_firings(rows: DataFrame, keys: Sequence[str], period_us: int) -> DataFrame:
+    """The firings of keys cut into buckets of time, with or without pauses, all buckets in parallel.
 
-    For every row, scans find the row that would arm the next timer if this one arms one, and the last row that its timer
-    reports. Each bucket then tells where a chain of timers leaves it for every row at which one may enter; these
-    few rows are chained per key, and the buckets are run from the entries found.
+    Each bucket tells which timer it leaves pending for every timer that it may start with. These few rows are
+    chained per key, and the buckets are run from the timers found.
     """
-    row = F.struct(F.col("_t").alias("t"), F.col("_id").alias("id"), F.col("_b").alias("b"))
-    own = rows.select(*keys, F.col("_t").alias("_at"), F.lit(0).alias("_kind"), row.alias("_row"), F.lit(None).cast("struct<t:bigint,id:bigint,b:bigint>").alias("_of"))
-    timer = rows.select(*keys, (F.col("_t") + period_us).alias("_at"), F.lit(1).alias("_kind"), F.lit(None).cast("struct<t:bigint,id:bigint,b:bigint>").alias("_row"), row.alias("_of"))
-    both = own.unionByName(timer).withColumn("_back", -F.col("_at"))
-    seen = scan.running(both, keys, [F.col("_at"), F.col("_kind")], [("_last", "max", F.col("_row"))], scan.order_buckets(both, "_at"))
-    seen = scan.running(seen, keys, [F.col("_back"), -F.col("_kind")], [("_next", "min", F.col("_row"))], scan.order_buckets(both, "_back"))
-    ensure_checkpoint_dir(rows.sparkSession)
-    arms = seen.where("_kind = 1").select(*keys, F.col("_of.t").alias("_t"), F.col("_of.id").alias("_id"), F.col("_of.b").alias("_b"),
-                                          "_next", F.col("_last.id").alias("_reported")).checkpoint()
-
-    names, part = [f"_k{i}" for i in range(len(keys))], [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
-    types = ", ".join(f"{n} {arms.schema[k].dataType.simpleString()}" for n, k in zip(names, keys))
-    buckets = arms.select(*part, F.col("_b").alias(SEGMENT), "_t", "_id", (-F.col("_t")).alias("_back_t"), (-F.col("_id")).alias("_back_id"), "_next", "_reported")
-    exits = run_machines(buckets, names, ["_back_t", "_back_id"], ["_t", "_id", "_next"], _ArmExits, f"{types}, _t long, _id long, _beyond long")
-    first = arms.groupBy(*part).agg(F.min(F.struct("_t", "_id")).alias("_f")).select(F.col("_f._id").alias("_id"), F.lit(True).alias("_first"))
-    entries = first.unionByName(arms.where("_next.b <> _b").select(F.col("_next.id").alias("_id"), F.lit(False).alias("_first"))) \
-        .groupBy("_id").agg(F.max("_first").alias("_first"))
-    chained = run_machines(exits.join(entries, "_id").withColumn(SEGMENT, F.lit(0).cast("long")), names, ["_t", "_id"],
-                           ["_id", "_beyond", "_first"], _ArmChain, "_id long").withColumn("_enters", F.lit(True))
-    marked = buckets.join(chained, "_id", "left").withColumn("_enters", F.coalesce("_enters", F.lit(False)))
-    return run_machines(marked, names, ["_t", "_id"], ["_t", "_id", "_next", "_reported", "_enters"],
-                        lambda key: _ArmedRows(key, period_us), "_fire long, _id long")
+    key_schema = "".join(f"{k} {rows.schema[k].dataType.simpleString()}, " for k in keys)
+    exits = run_machines(rows, keys, ["_t", "_id"], ["_t", "_id"], lambda key: _PeriodExits(key, period_us),
+                         f"{key_schema}_b long, _start long, _fire long, _last long")
+    entries = run_machines(exits.withColumn(SEGMENT, F.lit(0)), keys, ["_b", "_start"], ["_b", "_start", "_fire", "_last"],
+                           _PeriodEntries, f"{key_schema}{SEGMENT} long, _pending long, _id long, _goes_on boolean")
+    # A bucket's entry has no time, so it sorts before the rows.
+    return run_machines(rows.unionByName(entries, allowMissingColumns=True), keys, ["_t", "_id"], ["_t", "_id", "_pending", "_goes_on"],
+                        lambda key: _BucketPeriodMachine(key, period_us), "_fire long, _id long")

@@ -104,7 +104,7 @@ def throttled_stats(spark: SparkSession, base_dir: str, period: str = "10 second
     rows = _values(spark, base_dir).select("seq", "source", "value", "ts")
     stats = aggregates.running_stats(rows, ["source"], "value", "ts", ("max", "min", "sum", "count"),
                                      order_columns=[F.col("ts"), F.col("seq")])
-    fired = timers.period_firings(stats, ["source"], "ts", "seq", period)
+    fired = timers.period_firings(rows, ["source"], "ts", "seq", period, report=stats)
     return fired.select("source", "fire_ts", F.col("running_max").alias("max"), F.col("running_min").alias("min"),
                         F.col("running_sum").alias("sum"), F.col("running_count").alias("count"),
                         aggregates.truncating_avg(F.col("running_sum"), F.col("running_count")).alias("avg"))
