@@ -74,6 +74,25 @@ def test_ingest_stream_lands_each_message_once(spark):
     assert_same_rows(spark_rows(got), duck_rows(duck(base), sql))
 
 
+def test_ingest_stream_reads_each_message_once_for_both_outputs(spark, tmp_path, monkeypatch):
+    """Made-up messages: replays in the same and in a later run, one from far back, and lines that do not parse."""
+    started, run = [], behavior.sinks.run
+    monkeypatch.setattr(behavior.sinks, "run", lambda queries, timeout_s=None: started.extend(queries) or run(queries, timeout_s))
+    good, runs = "u,i,c,pv,{}", [[0, 1, 1, 2, 3, 400_000], [400_001, 2, 3, 0, 400_001, 400_002, 1_000_000]]
+    broken = {2: "u,i", 3: None, 400_002: "u,i,c,pv,x"}
+    for offsets in runs:
+        rows = [(0, o, broken.get(o, good.format(o))) for o in offsets]
+        spark.createDataFrame(rows, "topic_partition int, topic_offset long, value string").coalesce(1) \
+            .selectExpr("topic_partition", "topic_offset", "timestamp_seconds(topic_offset) AS record_ts", "value") \
+            .write.mode("append").parquet(f"{tmp_path}/feed")
+        landed = behavior.behavior_ingest_stream(spark, f"{tmp_path}/feed", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sorted(r.topic_offset for r in landed.collect()) == [0, 1, 400_000, 400_001, 1_000_000]
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").select("topic_offset", "line", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [(2, "u,i", "expected 5 fields, got 2"), (3, None, "null line"),
+                                            (400_002, "u,i,c,pv,x", "fifth field is not epoch seconds")]
+    assert sum(p["numInputRows"] for query in started for p in query.recentProgress) == sum(map(len, runs))
+
+
 def test_stream_sessions_keep_clicks_exactly_one_gap_apart(spark):
     from datetime import datetime, timedelta
 

@@ -31,16 +31,9 @@ def _messages(spark: SparkSession, source: str, servers: str | None, topic_name:
                             max_files_per_trigger=max_files_per_trigger)
 
 
-def _quarantine(parsed: DataFrame, out: str, checkpoint: str, trigger: str):
-    """Land unparsable messages in ``<out>/quarantine``, once per partition and offset."""
-    bad = line_io.rejected_lines(parsed, keep=KEEP)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_new_messages(batch, f"{out}/quarantine", batch_id)
-
-    writer = bad.writeStream.option("checkpointLocation", f"{checkpoint}/quarantine") \
-        .foreachBatch(sinks.computed_once(land))
-    return sinks.with_trigger(writer, trigger).start()
+def _quarantine(parsed: DataFrame, out: str, batch_id: int) -> None:
+    """Land a micro-batch's unparsable messages in ``<out>/quarantine``, once per partition and offset."""
+    sinks.append_new_messages(line_io.rejected_lines(parsed, keep=KEEP), f"{out}/quarantine", batch_id)
 
 
 def hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint: str, servers: str | None = None,
@@ -74,8 +67,9 @@ def hot_items_topic(spark: SparkSession, source: str, out: str, checkpoint: str,
 
     writer = counts.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/ranking") \
         .foreachBatch(rank)
-    queries = [sinks.with_trigger(writer, trigger).start(), _quarantine(parsed, out, checkpoint, trigger)]
-    sinks.run(queries, timeout_s)
+    rejected = parsed.where(~F.col("r.valid")).writeStream.option("checkpointLocation", f"{checkpoint}/quarantine") \
+        .foreachBatch(sinks.computed_once(lambda batch, batch_id: _quarantine(batch, out, batch_id)))
+    sinks.run([sinks.with_trigger(w, trigger).start() for w in (writer, rejected)], timeout_s)
     return sinks.read_batches(spark, f"{out}/ranking", RANKING_SCHEMA).drop("batch_id")
 
 
@@ -191,7 +185,7 @@ def behavior_ingest_stream(spark: SparkSession, source: str, out: str, checkpoin
                            timeout_s: float | None = None) -> DataFrame:
     """Land topic messages as typed behaviour rows, once per partition and offset; quarantine the rest.
 
-    Each micro-batch appends only messages whose (partition, offset) has
+    Each micro-batch is read and parsed once for both outputs. It appends only messages whose (partition, offset) has
     not landed before (:func:`tidemark.streaming.sinks.append_new_messages`),
     so replays are dropped exactly, in whatever order they come, and no
     state grows with the topic. Event times are not watermarked: late events
@@ -199,14 +193,15 @@ def behavior_ingest_stream(spark: SparkSession, source: str, out: str, checkpoin
     """
     raw = _messages(spark, source, servers, topic_name, max_files_per_trigger)
     parsed = line_io.parse_behavior(raw, keep=KEEP)
-    good = line_io.behavior_rows(parsed, keep=KEEP)
+    # Only rejected lines are landed as text, so the text of the others is not held with the batch.
+    parsed = parsed.withColumn("line", F.when(~F.col("r.valid"), F.col("line")))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_new_messages(batch, f"{out}/behavior", batch_id)
+        sinks.append_new_messages(line_io.behavior_rows(batch, keep=KEEP), f"{out}/behavior", batch_id)
+        _quarantine(batch, out, batch_id)
 
-    writer = good.writeStream.option("checkpointLocation", f"{checkpoint}/behavior") \
+    writer = parsed.writeStream.option("checkpointLocation", f"{checkpoint}/behavior") \
         .foreachBatch(sinks.computed_once(land))
-    queries = [sinks.with_trigger(writer, trigger).start(), _quarantine(parsed, out, checkpoint, trigger)]
-    sinks.run(queries, timeout_s)
+    sinks.run([sinks.with_trigger(writer, trigger).start()], timeout_s)
     landed = read_if_written(spark, f"{out}/behavior", f"{INGEST_SCHEMA}, offset_block bigint, batch_id bigint")
     return landed.select(*[c.split()[0] for c in INGEST_SCHEMA.split(", ")])

@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,17 +103,21 @@ def append_new_messages(batch: DataFrame, root: str, batch_id: int, partition: s
     """Append the batch's messages that ``root`` does not hold yet, each (partition, offset) once.
 
     ``root`` is laid out as ``<partition>=/offset_block=/batch_id=`` folders.
-    Only the offset blocks that the batch touches are listed and read to find
-    messages that landed before (a handful of block ids reach the Spark
+    Only the offset blocks that the batch touches are listed, and only files with
+    offsets in its ranges are read to find messages that landed before (a
+    handful of block ids and ranges reach the Spark
     driver), so a batch costs the same however many came before it. Earlier
     attempts of this batch id are ignored and overwritten: a replayed batch
     lands nothing twice. Exact whatever order replays arrive in.
     """
-    keyed = batch.dropDuplicates([partition, offset]).withColumn(
-        "offset_block", F.floor(F.col(offset) / F.lit(block_size)).cast("long"))
-    blocks = [f"{partition}={r[0]}/offset_block={r[1]}" for r in keyed.select(partition, "offset_block").distinct().collect()]
+    keyed = batch.withColumn("offset_block", F.floor(F.col(offset) / F.lit(block_size)).cast("long"))
+    # Ranges are cut at steps, so that a single old replay doesn't stretch one over a whole block.
+    step = F.floor(F.col(offset) / F.lit(block_size / 20))
+    touched = keyed.groupBy(partition, "offset_block", step).agg(F.min(offset), F.max(offset)).collect()
+    blocks = sorted({f"{partition}={row[0]}/offset_block={row[1]}" for row in touched})
+    in_reach = reduce(or_, (F.col(offset).between(first, last) for *_, first, last in touched), F.lit(False))
     schema = f"{offset} bigint, {partition} {batch.schema[partition].dataType.simpleString()}, batch_id bigint"
-    landed = read_if_written(batch.sparkSession, root, schema, blocks).where(F.col("batch_id") < batch_id)
-    fresh = keyed.join(landed.select(partition, offset), [partition, offset], "left_anti")
+    landed = read_if_written(batch.sparkSession, root, schema, blocks).where((F.col("batch_id") < batch_id) & in_reach)
+    fresh = keyed.dropDuplicates([partition, offset]).join(landed.select(partition, offset), [partition, offset], "left_anti")
     fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(partition, "offset_block", "batch_id").parquet(root)
