@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from llm_rows import rows_of
 
@@ -41,3 +42,11 @@ def test_large_components(spark):
     vectors = tk.integer_vectors(df, "vec_id", "embedding", 256)
     assert rows_of(tk.top_k(vectors.filter("id = 0"), vectors)) == [
         (0, 1, 1, 2**57 + 3 * 2**16), (0, 2, 2, 2**57 + 2 * 2**16)]
+
+
+@pytest.mark.parametrize("size, kind", [(2**11, np.float32), (2**12, np.float64), (2**25, np.float64), (2**26, np.int64)])
+def test_products_are_exact_in_the_shortest_type(size, kind):
+    rows = [[size - 1, 1 - size], [size, 3], [size - 1, size - 1]]
+    queries, candidates = tk.exact_form(np.array(rows), np.array(rows))
+    assert queries.dtype == candidates.dtype == kind
+    assert tk.inner_products(queries, candidates).tolist() == [[sum(a * b for a, b in zip(q, x)) for x in rows] for q in rows]

op1_top_k_search: convert vectors once and read pivot distances in order

Symptom: searching 51,282 vectors took 1,673 CPU seconds a GB, nearly all in Python.
Evidence: for every query and step, candidates were copied as long integers, checked for their largest value and converted to floating point. All scores were sorted to keep five, and distances to a pivot were read across rows.
Fix: a pair of blocks is converted once, to the shortest type that holds all sums exactly. Only scores that may stay are sorted, and each pivot's distances lie together. Pivots, bounds and the order of candidates are the same.
Effect: at 0.6 GB of input CPU 205 -> 172 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8127 -> 3745 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 402 -> 188 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 175 -> 152 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -38,26 +38,33 @@ def _matrix(column: pa.ListArray, width: int) -> np.ndarray:
     return out
 
 
-def inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Exact integer inner products: in floating point while every partial sum fits, else in long integers."""
+def exact_form(queries: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the shortest floating-point type that holds every partial sum of their products exactly, else as long integers."""
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * queries.shape[-1]
-    if largest < 2**53:
-        return (candidates.astype(float) @ queries.astype(float).T).T.astype(np.int64)
-    return (candidates @ queries.T).T
+    kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+    return queries.astype(kind), candidates.astype(kind)
+
+
+def inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Exact integer inner products of vectors in their :func:`exact_form`."""
+    return (candidates @ queries.T).T.astype(np.int64)
 
 
 def best_of_block(query: np.ndarray, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int
                   ) -> tuple[np.ndarray, np.ndarray]:
     """Positions and scores of the ``k`` best candidates, best first, ties to smaller ids.
 
-    ``bounds`` are upper bounds of the scores. Steps double, so few candidates are sorted or scored
+    ``query`` and ``vectors`` are in their :func:`exact_form`, ``bounds`` are upper bounds of the scores. Steps double, so few candidates are sorted or scored
     when the bounds are tight.
     """
     left, kept, scores, step = np.flatnonzero(~own), np.empty(0, np.int64), np.empty(0, np.int64), max(64, k)
     while len(left):
         cut = np.argpartition(-bounds[left], step - 1)[:step] if len(left) > step else np.arange(len(left))
         kept = np.r_[kept, left[cut]]
-        scores = np.r_[scores, inner_products(query[None], vectors[left[cut]])[0]]
+        scores = np.r_[scores, inner_products(query[None], vectors.take(left[cut], axis=0))[0]]
+        if len(scores) > k:  # only rows that may stay are sorted
+            ahead = scores >= np.partition(scores, -k)[-k]
+            kept, scores = kept[ahead], scores[ahead]
         order = np.lexsort((ids[kept], -scores))[:k]
         kept, scores, left = kept[order], scores[order], np.delete(left, cut)
         if len(kept) == k:
@@ -100,12 +107,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, pivots: int = 3
             (q_ids, q_copies, q, q_far), (ids, copies, x, far) = (
                 (a["id"].to_numpy(), a["copy"].to_numpy(), _matrix(a["vector"], width),
                  a["distances"].flatten().to_numpy().reshape(len(a["id"]), -1)) for a in arrays)
-            squares = (x.astype(float) ** 2).sum(1)
+            squares, q_squares = ((v.astype(float) ** 2).sum(1) for v in (x, q))
+            q, x = exact_form(q, x)
+            by_pivot = np.ascontiguousarray(far.T)
             for i in range(len(q)):
                 nearest = np.zeros(len(x))
-                for p in range(far.shape[1]):
-                    np.maximum(nearest, np.abs(far[:, p] - q_far[i, p]), out=nearest)
-                reach = (q[i].astype(float) ** 2).sum() + squares
+                for distances, own in zip(by_pivot, q_far[i]):
+                    np.maximum(nearest, np.abs(distances - own), out=nearest)
+                reach = q_squares[i] + squares
                 bounds = (reach - nearest**2) / 2 + 1e-9 * reach + 1e-6  # slack for rounding
                 at, scores = best_of_block(q[i], bounds, ids, x, (ids == q_ids[i]) & (copies == q_copies[i]), k)
                 for name, values in (("query_id", [q_ids[i]] * len(at)), ("query_copy", [q_copies[i]] * len(at)), ("id", ids[at]),
